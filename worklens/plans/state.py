@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worklens.operators import current_state, team, versions
+from worklens.operators import current_state, hierarchy, team, versions
 from worklens.plans.reports import latest_update_day
 from worklens.session import new_run_path, use_utc, work_path
 from worklens.sources.schema import WORKITEM_COLUMNS, WORKITEM_SCHEMA
@@ -249,3 +249,20 @@ SELECT projectid, day,
          AS open_story_points
 FROM ranked WHERE rn = 1 GROUP BY projectid, day
 """
+
+
+def hierarchy_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Depth and top-level ancestor of every current work item (NULL on cycles)."""
+    return hierarchy.depth_and_root(current_frame(spark, tables_dir))
+
+
+def workitem_hierarchy_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subtree size and total logged time of every current work item."""
+    totals = hierarchy.subtree_totals(current_frame(spark, tables_dir), "logged_time")
+    return totals.select("id", "subtree_items",
+                         F.col("subtree_total").alias("subtree_logged_time"))
+
+
+def orphan_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current items whose parent id names no stored work item."""
+    return hierarchy.orphan_parents(current_frame(spark, tables_dir))

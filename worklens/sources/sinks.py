@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from worklens.session import new_run_path
 from worklens.sources.storage import path_exists, remove_own_path
 
 
@@ -55,3 +56,15 @@ def replace_table(spark: SparkSession, df: DataFrame, target: str, staging: str,
 def require_table(spark: SparkSession, path: str) -> None:
     if not path_exists(spark, path):
         raise FileNotFoundError(f"target table does not exist: {path}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared checkpoint root and read it back.
+
+    Used to cut the lineage of iterative jobs. Unlike ``checkpoint()``, the
+    reread table carries size statistics from its files, so estimates do
+    not compound from one round to the next.
+    """
+    path = new_run_path(df.sparkSession, "scratch", name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
