@@ -102,7 +102,7 @@ def daily_open_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.daily_open_points(df, last_day)
 
 
-def _order_by_version_desc(alias: str = "") -> str:
+def version_order_sql(alias: str = "") -> str:
     """DuckDB ORDER BY of versions, greatest first (NULL updateddate oldest)."""
     p = f"{alias}." if alias else ""
     parts = [f"{p}updateddate DESC NULLS LAST"]
@@ -119,7 +119,7 @@ def _order_by_version_desc(alias: str = "") -> str:
 # DuckDB statement of the current state: the greatest version per id.
 CURRENT_WORKITEMS_SQL = f"""
 SELECT * EXCLUDE (_rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_order_by_version_desc()}) AS _rn
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {version_order_sql()}) AS _rn
   FROM workitem) WHERE _rn = 1
 """
 
@@ -226,7 +226,7 @@ STATUS_TRANSITION_COUNTS_SQL = f"""
 WITH d AS (SELECT DISTINCT * REPLACE (list_sort(map_entries(customfields)) AS customfields)
            FROM workitem WHERE updateddate IS NOT NULL),
 v AS (SELECT * REPLACE (map_from_entries(customfields) AS customfields) FROM d),
-o AS (SELECT id, status, row_number() OVER (PARTITION BY id ORDER BY {_order_by_version_desc()}) AS r
+o AS (SELECT id, status, row_number() OVER (PARTITION BY id ORDER BY {version_order_sql()}) AS r
       FROM v)
 SELECT older.status AS from_status, newer.status AS to_status, count(*)::BIGINT AS transition_count
 FROM o AS newer JOIN o AS older ON newer.id = older.id AND older.r = newer.r + 1
@@ -241,7 +241,7 @@ WITH w AS (SELECT *, CAST(updateddate AT TIME ZONE 'UTC' AS DATE) AS d
 days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS day FROM w),
 ranked AS (
   SELECT days.day, w.*,
-         row_number() OVER (PARTITION BY days.day, w.id ORDER BY {_order_by_version_desc('w')}) AS rn
+         row_number() OVER (PARTITION BY days.day, w.id ORDER BY {version_order_sql('w')}) AS rn
   FROM days JOIN w ON w.d <= days.day)
 SELECT projectid, day,
        count(*) FILTER (WHERE stage IS NOT NULL AND stage <> 'Done')::BIGINT AS open_items,
@@ -266,3 +266,8 @@ def workitem_hierarchy_rollup(spark: SparkSession, tables_dir: str) -> DataFrame
 def orphan_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current items whose parent id names no stored work item."""
     return hierarchy.orphan_parents(current_frame(spark, tables_dir))
+
+ORPHAN_PARENTS_SQL = _WITH_CURRENT + """
+SELECT id, parentid, projectid FROM cur
+WHERE parentid IS NOT NULL AND parentid NOT IN (SELECT id FROM workitem)
+"""
