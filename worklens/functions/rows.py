@@ -70,7 +70,3 @@ def version_order_key(df: DataFrame, time_column: str = "updateddate") -> Column
             c = sorted_json(c)
         parts.append(c.alias(f"_c{i}"))
     return F.struct(*parts)
-
-
-def row_struct(df: DataFrame) -> Column:
-    return F.struct(*[F.col(c) for c in df.columns])

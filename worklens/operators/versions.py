@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from worklens.functions.rows import (distinct_rows, map_columns, restore_maps, row_struct,
+from worklens.functions.rows import (distinct_rows, map_columns, restore_maps,
                                      version_order_key, with_comparable_maps)
 from worklens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from worklens.operators.kpis import is_open
@@ -22,13 +22,18 @@ from worklens.operators.kpis import is_open
 def latest_per_id(df: DataFrame, key: str = "id", time_column: str = "updateddate") -> DataFrame:
     """One row per ``key``: its greatest version, output unchanged.
 
-    ``max_by`` is an aggregate with a map-side partial step, so many copies or
-    versions of one id are reduced inside each task before the shuffle and a
-    hot id never lands whole in one task.
+    The ordering key is itself the whole row (maps as sorted JSON text, turned
+    back into maps afterwards), so one ``max`` per id picks the winner. The
+    aggregate has a map-side partial step: many copies or versions of one id
+    are reduced inside each task before the shuffle, and a hot id never lands
+    whole in one task.
     """
     order = version_order_key(df, time_column)
-    return (df.groupBy(key).agg(F.max_by(row_struct(df), order).alias("_latest"))
-            .select("_latest.*"))
+    best = df.groupBy(key).agg(F.max(order).alias("_latest"))
+    return best.select([
+        (F.from_json(F.col(f"_latest._c{i}"), f.dataType) if isinstance(f.dataType, T.MapType)
+         else F.col(f"_latest._c{i}")).alias(f.name)
+        for i, f in enumerate(df.schema.fields)])
 
 
 def merge_distinct(target: DataFrame, incoming: DataFrame) -> DataFrame:

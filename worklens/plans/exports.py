@@ -273,3 +273,16 @@ SELECT * EXCLUDE (_rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY {version_order_sql()}) AS _rn
   FROM (SELECT * FROM workitem UNION ALL SELECT * FROM workitem_batch)) WHERE _rn = 1
 """
+
+_CANONICAL = "SELECT * REPLACE (list_sort(map_entries(customfields)) AS customfields) FROM {}"
+_RESTORED = "SELECT * REPLACE (map_from_entries(customfields) AS customfields) FROM ({})"
+
+# DuckDB statement of a whole-batch merge: distinct rows of the stored and incoming rows.
+MERGE_DISTINCT_BATCH_SQL = _RESTORED.format(
+    "SELECT DISTINCT * FROM (" + _CANONICAL.format("workitem") + " UNION ALL "
+    + _CANONICAL.format("workitem_batch") + ")")
+
+# DuckDB statement of the rows an append of the batch adds: distinct and not yet stored.
+APPEND_UNSEEN_ROWS_SQL = _RESTORED.format(
+    "(SELECT DISTINCT * FROM (" + _CANONICAL.format("workitem_batch") + ")) EXCEPT ("
+    + _CANONICAL.format("workitem") + ")")
