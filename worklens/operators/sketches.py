@@ -38,15 +38,14 @@ def exact_distinct_contributors(df: DataFrame) -> DataFrame:
 
     Users are first reduced to one row per (project, user) with a map-side
     partial aggregate; the per-project counts then run over that small set.
+    A NULL user keeps its (uncounted) row, so every project appears.
     """
-    users = (contributors(df).where(F.col("user").isNotNull())
-             .groupBy("projectid", "user").agg(F.max("is_creator").alias("is_creator")))
-    counted = users.groupBy("projectid").agg(
-        F.count(F.lit(1)).alias("contributors"),
-        F.count_if(F.col("is_creator")).alias("creators"))
-    projects = df.select("projectid").distinct()
-    return (projects.join(counted, "projectid", "left")
-            .na.fill(0, ["contributors", "creators"]))
+    users = (contributors(df).groupBy("projectid", "user")
+             .agg(F.max("is_creator").alias("is_creator")))
+    known = F.col("user").isNotNull()
+    return users.groupBy("projectid").agg(
+        F.count_if(known).alias("contributors"),
+        F.count_if(known & F.col("is_creator")).alias("creators"))
 
 
 def story_point_quantiles(current: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

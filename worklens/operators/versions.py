@@ -133,44 +133,47 @@ def daily_open_points(df: DataFrame, max_day) -> DataFrame:
     ``max_day`` is the last day to report (the UTC date of the latest update).
     For every id only its last version of each day matters; each such version
     holds from its day until the id's next one. Its contribution is added on
-    the first day and subtracted on the day it is replaced, and a running sum
-    per project over the days turns these deltas into daily levels. The work
-    is linear in the number of versions; no id is crossed with the calendar.
+    the first day and subtracted on the day it is replaced; a running sum per
+    project over the days with changes gives the level, which then holds
+    until the project's next change day. The work is linear in the number of
+    versions, the table is scanned once, and no id is crossed with the
+    calendar; only the output rows (project x day) are generated.
     """
     order = version_order_key(df)
+    opened = is_open(F.col("stage"))
+    zero = F.lit(0).cast(_POINTS)
     rows = df.where(F.col("updateddate").isNotNull()).select(
         "id", F.to_date("updateddate").alias("day"),
         F.struct(
             F.col("projectid"),
-            is_open(F.col("stage")).cast("long").alias("open"),
-            F.when(is_open(F.col("stage")), F.coalesce(F.col("story_point").cast(_POINTS),
-                                                       F.lit(0).cast(_POINTS)))
-             .otherwise(F.lit(0).cast(_POINTS)).alias("points"),
+            opened.cast("long").alias("open"),
+            F.when(opened, F.coalesce(F.col("story_point").cast(_POINTS), zero))
+             .otherwise(zero).alias("points"),
         ).alias("v"),
         order.alias("o"))
     day_end = rows.groupBy("id", "day").agg(F.max_by("v", "o").alias("v"))
     nxt = F.lead("day").over(Window.partitionBy("id").orderBy("day"))
     spans = day_end.select("v.projectid", "day", nxt.alias("next_day"), "v.open", "v.points")
-    starts = spans.select("projectid", "day", F.lit(1).cast("long").alias("d_items"),
-                          F.col("open").alias("d_open"), F.col("points").alias("d_points"))
-    ends = spans.where(F.col("next_day").isNotNull()).select(
-        "projectid", F.col("next_day").alias("day"), F.lit(-1).cast("long").alias("d_items"),
-        (-F.col("open")).alias("d_open"), (-F.col("points")).alias("d_points"))
-    deltas = (starts.unionByName(ends)
-              .groupBy("projectid", "day")
-              .agg(F.sum("d_items").alias("d_items"), F.sum("d_open").alias("d_open"),
-                   F.sum("d_points").alias("d_points")))
-    calendar = (deltas.groupBy("projectid").agg(F.min("day").alias("first_day"))
-                .select("projectid", F.explode(F.sequence(F.col("first_day"),
-                                                          F.lit(max_day).cast("date"))).alias("day")))
-    levels = calendar.join(deltas, ["projectid", "day"], "left").na.fill(0)
-    running = Window.partitionBy("projectid").orderBy("day").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    out = levels.select(
+    changes = F.array(
+        F.struct(F.col("day").alias("day"), F.lit(1).cast("long").alias("d_items"),
+                 F.col("open").alias("d_open"), F.col("points").alias("d_points")),
+        F.when(F.col("next_day").isNotNull(), F.struct(
+            F.col("next_day").alias("day"), F.lit(-1).cast("long").alias("d_items"),
+            (-F.col("open")).alias("d_open"), (-F.col("points")).alias("d_points"))))
+    events = spans.select("projectid", F.explode(changes).alias("e")).where(F.col("e").isNotNull())
+    deltas = (events.groupBy("projectid", F.col("e.day").alias("day"))
+              .agg(F.sum("e.d_items").alias("d_items"), F.sum("e.d_open").alias("d_open"),
+                   F.sum("e.d_points").alias("d_points")))
+    by_day = Window.partitionBy("projectid").orderBy("day")
+    running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = deltas.select(
         "projectid", "day",
+        F.lead("day").over(by_day).alias("next_change"),
         F.sum("d_items").over(running).alias("items"),
         F.sum("d_open").over(running).alias("open_items"),
         F.sum("d_points").over(running).alias("points"))
-    return out.where(F.col("items") > 0).select(
-        "projectid", "day", F.col("open_items").cast("long").alias("open_items"),
+    last = F.coalesce(F.date_sub(F.col("next_change"), 1), F.lit(max_day).cast("date"))
+    return levels.where(F.col("items") > 0).select(
+        "projectid", F.explode(F.sequence(F.col("day"), last)).alias("day"),
+        F.col("open_items").cast("long").alias("open_items"),
         F.col("points").cast("double").alias("open_story_points"))

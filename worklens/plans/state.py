@@ -264,8 +264,9 @@ def workitem_hierarchy_rollup(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def orphan_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current items whose parent id names no stored work item."""
-    return hierarchy.orphan_parents(current_frame(spark, tables_dir))
+    """Current items whose parent id names no stored work item (any version)."""
+    stored = workitems(spark, tables_dir)
+    return hierarchy.orphan_parents(versions.latest_per_id(stored), stored.select("id"))
 
 ORPHAN_PARENTS_SQL = _WITH_CURRENT + """
 SELECT id, parentid, projectid FROM cur
