@@ -178,3 +178,12 @@ def test_retry_counts():
     with pytest.raises(ValueError):
         open_with_retry(flaky, 0)
     assert calls == []
+
+
+def test_merge_into_distinct_target_appends(spark, tables_dir, tmp_path):
+    from worklens.functions.rows import distinct_rows
+    target = str(tmp_path / "distinct_target")
+    overwrite_table(distinct_rows(read_table(spark, tables_dir, "workitem")), target)
+    batch = read_table(spark, tables_dir, "workitem_batch")
+    got = E.merge_into(spark, batch, target, target_is_distinct=True).collect()
+    assert_same_rows(got, duckdb_rows(tables_dir, E.MERGE_DISTINCT_BATCH_SQL))

@@ -80,13 +80,14 @@ def load_typed_workitems(spark: SparkSession, raw: DataFrame, target: str,
                          jdbc_options: dict | None = None) -> tuple[DataFrame, DataFrame]:
     """Convert raw records, append accepted rows to the work-item table, set rejects aside.
 
-    The conversion runs once and is written to the shared work root; both
-    the accepted rows and the rejects are then taken from that copy. With
-    ``sink='jdbc'`` the accepted rows are appended over JDBC (``target`` is
-    the table name) and the map column travels as JSON text with sorted keys.
-    Returns (accepted, rejected).
+    Accepted rows and rejects are written by two map-only jobs that each
+    convert the raw records again: re-reading the input is cheaper than
+    writing and re-reading a converted copy of it. With ``sink='jdbc'`` the
+    accepted rows are appended over JDBC (``target`` is the table name) and
+    the map column travels as JSON text with sorted keys. Returns the lazy
+    (accepted, rejected) frames.
     """
-    conformed = materialize(quality.conform(raw), "typed_load")
+    conformed = quality.conform(raw)
     accepted = quality.accepted_rows(conformed)
     rejected = quality.rejected_rows(conformed)
     if sink == "jdbc":
@@ -109,14 +110,23 @@ def typed_workitem_load(spark: SparkSession, tables_dir: str, target: str | None
     return accepted
 
 
-def merge_into(spark: SparkSession, incoming: DataFrame, target: str) -> DataFrame:
-    """Replace ``target``'s contents with DISTINCT(target UNION ALL incoming).
+def merge_into(spark: SparkSession, incoming: DataFrame, target: str,
+               target_is_distinct: bool = False) -> DataFrame:
+    """Make ``target``'s contents DISTINCT(target UNION ALL incoming).
 
-    The target must exist. The merged rows are staged durably before the
-    target is replaced, and the staged copy is kept until that succeeds.
+    The target must exist. By default the whole table is deduplicated: the
+    merged rows are staged durably before the target is replaced, and the
+    staged copy is kept until that succeeds. When the caller knows the
+    target holds no repeated rows (for instance because every write to it
+    went through this merge), the result equals the target plus the unseen
+    incoming rows, so only those are appended and the stored rows are
+    neither shuffled nor rewritten.
     """
     require_table(spark, target)
     stored = read_back(spark, target)
+    if target_is_distinct:
+        append_unseen(spark, incoming, target)
+        return read_back(spark, target, stored.schema)
     merged = versions.merge_distinct(stored, incoming.select(*stored.columns))
     return replace_table(spark, merged, target, new_run_path(spark, "staging", "merge"),
                          stored.schema)
