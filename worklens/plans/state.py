@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from worklens.operators import current_state, hierarchy, team, versions
 from worklens.plans.reports import latest_update_day
-from worklens.session import new_run_path, use_utc, work_path
+from worklens.session import use_utc, work_path
 from worklens.sources.schema import WORKITEM_COLUMNS, WORKITEM_SCHEMA
-from worklens.sources.sinks import replace_table
+from worklens.sources.sinks import overwrite_table, read_back
 from worklens.sources.tables import read_table
 
 DEFAULT_STALE_AS_OF = "2023-12-01T00:00:00"
@@ -33,11 +33,15 @@ def current_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_workitems(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Write the current-state table (replacing the previous one) and return it read back."""
+    """Write the current-state table (replacing the previous one) and return it read back.
+
+    The new state is computed from the work-item log, never from the table
+    it replaces, so it is written straight over the target.
+    """
     target = target or work_path(spark, "current_workitems")
-    staging = new_run_path(spark, "staging", "current_workitems")
     current = current_frame(spark, tables_dir).select(*WORKITEM_COLUMNS)
-    return replace_table(spark, current, target, staging, WORKITEM_SCHEMA)
+    overwrite_table(current, target)
+    return read_back(spark, target, WORKITEM_SCHEMA)
 
 
 def project_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
