@@ -21,6 +21,9 @@ CASES = [
     (S.cycle_time_per_item, S.CYCLE_TIME_SQL),
     (S.daily_open_points, S.DAILY_OPEN_POINTS_SQL),
     (S.orphan_parents, S.ORPHAN_PARENTS_SQL),
+    (S.stage_dwell_hours, S.STAGE_DWELL_HOURS_SQL),
+    (S.reopened_items, S.REOPENED_ITEMS_SQL),
+    (S.weekly_done_throughput, S.WEEKLY_DONE_THROUGHPUT_SQL),
 ]
 
 

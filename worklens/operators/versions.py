@@ -177,3 +177,59 @@ def daily_open_points(df: DataFrame, max_day) -> DataFrame:
         "projectid", F.explode(F.sequence(F.col("day"), last)).alias("day"),
         F.col("open_items").cast("long").alias("open_items"),
         F.col("points").cast("double").alias("open_story_points"))
+
+
+def _ordered_versions(df: DataFrame, key: str = "id", time_column: str = "updateddate"):
+    """Distinct versions with a time, and the window that orders them per id."""
+    versions = distinct_rows(df.where(F.col(time_column).isNotNull()))
+    return versions, Window.partitionBy(key).orderBy(version_order_key(versions, time_column))
+
+
+def stage_dwell(df: DataFrame, key: str = "id", time_column: str = "updateddate") -> DataFrame:
+    """Hours items spend in each stage, per project and stage.
+
+    Every distinct version holds its stage from its own time until the next
+    version of the same id; the latest version of an id is still running
+    and is not counted. Stage and project are those of the holding version.
+    """
+    versions, w = _ordered_versions(df, key, time_column)
+    spans = versions.select(
+        "projectid", "stage",
+        ((F.unix_micros(F.lead(time_column).over(w)) - F.unix_micros(time_column))
+         / F.lit(3_600_000_000.0)).alias("_hours"))
+    return (spans.where(F.col("_hours").isNotNull()).groupBy("projectid", "stage")
+            .agg(F.count(F.lit(1)).alias("span_count"),
+                 F.sum("_hours").alias("total_hours"),
+                 F.max("_hours").alias("max_hours"))
+            .withColumn("avg_hours", F.col("total_hours") / F.col("span_count")))
+
+
+def reopened_items(df: DataFrame, key: str = "id", time_column: str = "updateddate",
+                   done_stage: str = "Done") -> DataFrame:
+    """Items whose consecutive versions go from exactly ``done_stage`` back to an open stage."""
+    versions, w = _ordered_versions(df, key, time_column)
+    previous = F.lag(F.struct(F.col("stage").alias("s"))).over(w)
+    steps = versions.select(key, time_column, "stage", previous.alias("_prev"))
+    reopen = (F.col("_prev.s") == F.lit(done_stage)) & is_open(F.col("stage"))
+    return (steps.where(F.coalesce(reopen, F.lit(False))).groupBy(key)
+            .agg(F.count(F.lit(1)).alias("reopen_count"),
+                 F.max(time_column).alias("last_reopened_at")))
+
+
+def weekly_done_throughput(df: DataFrame, key: str = "id", done_stage: str = "Done") -> DataFrame:
+    """Per project and ISO week (starting Monday, UTC): items whose first Done version falls in it.
+
+    The first Done version of an id is its smallest version (in version
+    order) with stage exactly ``done_stage`` and a time; its project and
+    story points are the ones counted.
+    """
+    order = version_order_key(df)
+    done = (F.col("stage") == F.lit(done_stage)) & F.col("updateddate").isNotNull()
+    first = df.groupBy(key).agg(F.min(F.when(done, order)).alias("_f"))
+    fields = {f.name: i for i, f in enumerate(df.schema.fields)}
+    rows = first.where(F.col("_f").isNotNull()).select(
+        F.col(f"_f._c{fields['projectid']}").alias("projectid"),
+        F.to_date(F.date_trunc("week", F.col("_f._t"))).alias("week_start"),
+        F.col(f"_f._c{fields['story_point']}").alias("story_point"))
+    return rows.groupBy("projectid", "week_start").agg(
+        F.count(F.lit(1)).alias("done_items"), F.sum("story_point").alias("done_story_points"))

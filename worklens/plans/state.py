@@ -106,6 +106,21 @@ def daily_open_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.daily_open_points(df, last_day)
 
 
+def stage_dwell_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours spent per stage and project, from consecutive stored versions."""
+    return versions.stage_dwell(workitems(spark, tables_dir))
+
+
+def reopened_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items moved from Done back to an open stage, with how often and when last."""
+    return versions.reopened_items(workitems(spark, tables_dir))
+
+
+def weekly_done_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items first reaching Done per project and ISO week."""
+    return versions.weekly_done_throughput(workitems(spark, tables_dir))
+
+
 def version_order_sql(alias: str = "") -> str:
     """DuckDB ORDER BY of versions, greatest first (NULL updateddate oldest)."""
     p = f"{alias}." if alias else ""
@@ -276,3 +291,36 @@ ORPHAN_PARENTS_SQL = _WITH_CURRENT + """
 SELECT id, parentid, projectid FROM cur
 WHERE parentid IS NOT NULL AND parentid NOT IN (SELECT id FROM workitem)
 """
+
+_ORDERED_VERSIONS = f"""
+WITH d AS (SELECT DISTINCT * REPLACE (list_sort(map_entries(customfields)) AS customfields)
+           FROM workitem WHERE updateddate IS NOT NULL),
+v AS (SELECT * REPLACE (map_from_entries(customfields) AS customfields) FROM d),
+o AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {version_order_sql()}) AS r FROM v)
+"""
+
+STAGE_DWELL_HOURS_SQL = _ORDERED_VERSIONS + """
+SELECT older.projectid, older.stage, count(*)::BIGINT AS span_count,
+       sum((epoch_us(newer.updateddate) - epoch_us(older.updateddate)) / 3600000000.0) AS total_hours,
+       max((epoch_us(newer.updateddate) - epoch_us(older.updateddate)) / 3600000000.0) AS max_hours,
+       avg((epoch_us(newer.updateddate) - epoch_us(older.updateddate)) / 3600000000.0) AS avg_hours
+FROM o AS newer JOIN o AS older ON newer.id = older.id AND older.r = newer.r + 1
+GROUP BY 1, 2
+"""
+
+REOPENED_ITEMS_SQL = _ORDERED_VERSIONS + """
+SELECT newer.id, count(*)::BIGINT AS reopen_count, max(newer.updateddate) AS last_reopened_at
+FROM o AS newer JOIN o AS older ON newer.id = older.id AND older.r = newer.r + 1
+WHERE older.stage = 'Done' AND newer.stage IS NOT NULL AND newer.stage <> 'Done'
+GROUP BY newer.id
+"""
+
+WEEKLY_DONE_THROUGHPUT_SQL = f"""
+WITH firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {version_order_sql()}) AS r
+  FROM (SELECT * FROM workitem WHERE stage = 'Done' AND updateddate IS NOT NULL))
+SELECT projectid, CAST(date_trunc('week', updateddate AT TIME ZONE 'UTC') AS DATE) AS week_start,
+       count(*)::BIGINT AS done_items, sum(story_point) AS done_story_points
+FROM (SELECT * FROM firsts f WHERE r = (SELECT max(r) FROM firsts g WHERE g.id = f.id))
+GROUP BY 1, 2
+"""
