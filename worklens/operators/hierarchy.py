@@ -184,6 +184,6 @@ def orphan_parents(current: DataFrame, all_ids: DataFrame | None = None) -> Data
 
     ``all_ids`` defaults to the current items' ids, which are every stored id.
     """
-    ids = (all_ids if all_ids is not None else current).select(F.col("id").alias("_known"))
+    ids = (all_ids if all_ids is not None else current).select(F.col("id").alias("_known")).distinct()
     with_parent = current.where(F.col("parentid").isNotNull()).select("id", "parentid", "projectid")
     return with_parent.join(ids, with_parent["parentid"] == ids["_known"], "left_anti")

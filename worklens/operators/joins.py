@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 RIGHT_SUFFIX = "_right"
 
-# Largest row count this library broadcasts without being told otherwise.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest row count this library broadcasts without being told otherwise: about
+# 200k ids of 36 characters stay near 15 MB once built into a hash relation.
+DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:

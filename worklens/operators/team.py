@@ -62,8 +62,9 @@ def manager_open_tasks(manager: DataFrame, employee_output: DataFrame,
 
 def unassigned_open_items(current: DataFrame, employee_output: DataFrame) -> DataFrame:
     """Open current items that no (non-NULL) task assignment refers to."""
+    # Distinct first (map-side): a task assigned many times is one build-side key.
     assigned = employee_output.select(F.col("task_id").alias("_task")).where(
-        F.col("_task").isNotNull())
+        F.col("_task").isNotNull()).distinct()
     open_items = current.where(is_open(F.col("stage"))).select(
         "id", "projectid", "stage", "updateddate")
     return open_items.join(assigned, open_items["id"] == assigned["_task"], "left_anti")
