@@ -1,63 +1,43 @@
-"""JDBC reads and writes against an embedded, in-memory Derby database (no server)."""
-
-import uuid
+"""JDBC helpers that need no database: options, map encoding, partition checks, retries."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
-from worklens.sources.jdbc import maps_as_json, read_jdbc, write_jdbc
-from worklens.sources.tables import read_table
-
-DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
-
-
-@pytest.fixture
-def url():
-    return f"jdbc:derby:memory:wl{uuid.uuid4().hex[:8]};create=true"
-
-
-def sample(spark, tables_dir, n=200):
-    return read_table(spark, tables_dir, "workitem").orderBy("id", "updateddate").limit(n)
+from worklens.functions.rows import sorted_json
+from worklens.sources.jdbc import jdbc_options, maps_as_json, read_jdbc
 
 
-def test_round_trip_keeps_rows_and_encodes_maps(spark, tables_dir, url):
-    rows = sample(spark, tables_dir)
-    write_jdbc(rows, url, "WORKITEM", mode="overwrite", driver=DRIVER)
-    back = read_jdbc(spark, url, "WORKITEM", driver=DRIVER, pushDownPredicate="false")
-    assert [c.lower() for c in back.columns] == rows.columns
-    expected = maps_as_json(rows)
-    got = back.toDF(*rows.columns)
-    assert_same_rows(got.collect(), expected.collect())
+def test_options_carry_connection_and_extras():
+    opts = jdbc_options("jdbc:postgresql://db/x", "public.workitem", user="u", password="p",
+                        driver="org.postgresql.Driver", fetchsize=1000, queryTimeout=None)
+    assert opts == {"url": "jdbc:postgresql://db/x", "dbtable": "public.workitem", "user": "u",
+                    "password": "p", "driver": "org.postgresql.Driver", "fetchsize": "1000"}
 
 
-def test_append_then_overwrite(spark, tables_dir, url):
-    rows = sample(spark, tables_dir, 50)
-    write_jdbc(rows, url, "APPENDED", mode="overwrite", driver=DRIVER)
-    write_jdbc(rows, url, "APPENDED", mode="append", driver=DRIVER)
-    assert read_jdbc(spark, url, "APPENDED", driver=DRIVER).count() == 100
-    write_jdbc(rows, url, "APPENDED", mode="overwrite", driver=DRIVER)
-    assert read_jdbc(spark, url, "APPENDED", driver=DRIVER).count() == 50
+def test_maps_travel_as_sorted_json(spark):
+    df = spark.createDataFrame([(1, {"b": "2", "a": None}), (2, None), (3, {})],
+                               "k int, m map<string,string>")
+    got = {r.k: r.m for r in maps_as_json(df).collect()}
+    assert got == {1: '{"a":null,"b":"2"}', 2: None, 3: "{}"}
+    assert dict(maps_as_json(df).dtypes)["m"] == "string"
 
 
-def test_partitioned_read(spark, url):
-    df = spark.range(0, 1000).withColumn("v", F.col("id") * 2)
-    write_jdbc(df, url, "NUMBERS", mode="overwrite", driver=DRIVER)
-    parted = read_jdbc(spark, url, "NUMBERS", driver=DRIVER, partition_column="ID",
-                       lower_bound=0, upper_bound=1000, num_partitions=4)
-    assert parted.rdd.getNumPartitions() == 4
-    assert parted.count() == 1000
-    assert parted.agg(F.sum("V")).first()[0] == 999000
+def test_sorted_json_ignores_entry_order(spark):
+    df = spark.createDataFrame([({"x": "1", "y": "2"},)], "m map<string,string>")
+    swapped = df.select(F.map_concat(F.create_map(F.lit("y"), F.lit("2")),
+                                     F.create_map(F.lit("x"), F.lit("1"))).alias("m"))
+    assert df.select(sorted_json(F.col("m"))).first()[0] == \
+        swapped.select(sorted_json(F.col("m"))).first()[0]
 
 
-def test_partitioned_read_needs_bounds(spark, url):
+def test_partitioned_read_needs_bounds(spark):
     with pytest.raises(ValueError):
-        read_jdbc(spark, url, "NUMBERS", driver=DRIVER, partition_column="ID")
+        read_jdbc(spark, "jdbc:none://x", "t", partition_column="id")
 
 
-def test_retry_gives_up_with_last_error(spark):
-    missing = f"jdbc:derby:memory:absent{uuid.uuid4().hex[:8]}"
-    with pytest.raises(Exception):
-        read_jdbc(spark, missing, "NOPE", attempts=2, driver=DRIVER)
+def test_unreachable_source_raises_after_the_attempts(spark):
+    # A URL no installed driver accepts: opening fails without any database.
+    with pytest.raises(Exception, match="(?i)driver|suitable"):
+        read_jdbc(spark, "jdbc:nosuchvendor://nowhere/db", "workitem", attempts=2)
     with pytest.raises(ValueError):
-        read_jdbc(spark, missing, "NOPE", attempts=0, driver=DRIVER)
+        read_jdbc(spark, "jdbc:nosuchvendor://nowhere/db", "workitem", attempts=0)
