@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on. Times are UTC by contract, AQE re-plans joins
+# Settings every job relies on. All times are UTC, AQE re-plans joins
 # and shuffle partition counts at run time and splits skewed join partitions.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
