@@ -69,3 +69,16 @@ def test_transition_total_law(spark, tables_dir):
     expected = sum(r["count"] - 1 for r in per_id)
     got = sum(r.transition_count for r in S.status_transition_counts(spark, tables_dir).collect())
     assert got == expected
+
+
+def test_jobs_can_read_a_stored_current_state(spark, tables_dir, tmp_path):
+    import contextlib
+    import io
+    target = str(tmp_path / "current")
+    S.current_workitems(spark, tables_dir, target)
+    stored = S.project_kpis(spark, tables_dir, current_table=target)
+    assert_same_rows(stored.collect(), S.project_kpis(spark, tables_dir).collect())
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        stored.explain()
+    assert "ReadSchema: struct<projectid:string,story_point:double,hours:double," in buffer.getvalue()

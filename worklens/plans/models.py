@@ -21,19 +21,21 @@ def _model_path(spark: SparkSession, name: str, tables_dir: str) -> str:
 
 
 def overdue_risk_model(spark: SparkSession, tables_dir: str, model_path: str | None = None,
-                       retrain: bool = False) -> DataFrame:
+                       retrain: bool = False, current_table: str | None = None) -> DataFrame:
     """Score every current work item's probability of being overdue.
 
     The fitted pipeline is saved at ``model_path`` and reused by later runs.
     """
     model_path = model_path or _model_path(spark, "overdue_risk", tables_dir)
-    scored, _ = models.overdue_scores(current_frame(spark, tables_dir), model_path, retrain)
+    current = current_frame(spark, tables_dir, current_table)
+    scored, _ = models.overdue_scores(current, model_path, retrain)
     return scored.select("id", "overdue_probability")
 
 
 def hours_estimate_model(spark: SparkSession, tables_dir: str, model_path: str | None = None,
-                         retrain: bool = False) -> DataFrame:
+                         retrain: bool = False, current_table: str | None = None) -> DataFrame:
     """Estimate every current work item's hours from story points, type, priority and project."""
     model_path = model_path or _model_path(spark, "hours_estimate", tables_dir)
-    scored, _ = models.hours_estimates(current_frame(spark, tables_dir), model_path, retrain)
+    current = current_frame(spark, tables_dir, current_table)
+    scored, _ = models.hours_estimates(current, model_path, retrain)
     return scored

@@ -18,8 +18,9 @@ def exact_distinct_contributors(spark: SparkSession, tables_dir: str) -> DataFra
     return sketches.exact_distinct_contributors(workitems(spark, tables_dir))
 
 
-def story_point_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.story_point_quantiles(current_frame(spark, tables_dir))
+def story_point_quantiles(spark: SparkSession, tables_dir: str,
+                          current_table: str | None = None) -> DataFrame:
+    return sketches.story_point_quantiles(current_frame(spark, tables_dir, current_table))
 
 
 def frequent_projects(spark: SparkSession, tables_dir: str, support: float = 0.02) -> DataFrame:

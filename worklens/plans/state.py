@@ -27,8 +27,17 @@ def workitems(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "workitem")
 
 
-def current_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current state of every work item, computed lazily from the log."""
+def current_frame(spark: SparkSession, tables_dir: str,
+                  current_table: str | None = None) -> DataFrame:
+    """The current state of every work item.
+
+    Read from ``current_table`` when the caller keeps a current-state table
+    (as written by :func:`current_workitems`); the jobs then read only the
+    columns they use. Otherwise derived lazily from the work-item log.
+    """
+    if current_table is not None:
+        use_utc(spark)
+        return read_back(spark, current_table, WORKITEM_SCHEMA)
     return versions.latest_per_id(workitems(spark, tables_dir))
 
 
@@ -44,45 +53,55 @@ def current_workitems(spark: SparkSession, tables_dir: str, target: str | None =
     return read_back(spark, target, WORKITEM_SCHEMA)
 
 
-def project_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_state.project_kpis(current_frame(spark, tables_dir))
+def project_kpis(spark: SparkSession, tables_dir: str,
+                 current_table: str | None = None) -> DataFrame:
+    return current_state.project_kpis(current_frame(spark, tables_dir, current_table))
 
 
-def effort_variance_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_state.effort_variance_by_type(current_frame(spark, tables_dir))
+def effort_variance_by_type(spark: SparkSession, tables_dir: str,
+                            current_table: str | None = None) -> DataFrame:
+    return current_state.effort_variance_by_type(current_frame(spark, tables_dir, current_table))
 
 
-def customfield_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_state.customfield_key_counts(current_frame(spark, tables_dir))
+def customfield_key_counts(spark: SparkSession, tables_dir: str,
+                           current_table: str | None = None) -> DataFrame:
+    return current_state.customfield_key_counts(current_frame(spark, tables_dir, current_table))
 
 
-def project_status_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_state.project_status_pivot(current_frame(spark, tables_dir))
+def project_status_pivot(spark: SparkSession, tables_dir: str,
+                         current_table: str | None = None) -> DataFrame:
+    return current_state.project_status_pivot(current_frame(spark, tables_dir, current_table))
 
 
-def tenant_project_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_state.tenant_project_rollup(current_frame(spark, tables_dir))
+def tenant_project_rollup(spark: SparkSession, tables_dir: str,
+                          current_table: str | None = None) -> DataFrame:
+    return current_state.tenant_project_rollup(current_frame(spark, tables_dir, current_table))
 
 
 def stale_open_items(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_STALE_AS_OF,
-                     idle_days: int = 30) -> DataFrame:
-    return current_state.stale_open_items(current_frame(spark, tables_dir), as_of, idle_days)
+                     idle_days: int = 30, current_table: str | None = None) -> DataFrame:
+    current = current_frame(spark, tables_dir, current_table)
+    return current_state.stale_open_items(current, as_of, idle_days)
 
 
-def assignee_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+def assignee_workload(spark: SparkSession, tables_dir: str,
+                      current_table: str | None = None) -> DataFrame:
     summary = read_table(spark, tables_dir, "workitem_summary")
-    return current_state.assignee_workload(summary, current_frame(spark, tables_dir))
+    return current_state.assignee_workload(summary, current_frame(spark, tables_dir, current_table))
 
 
-def unassigned_open_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unassigned_open_items(spark: SparkSession, tables_dir: str,
+                          current_table: str | None = None) -> DataFrame:
     assignments = read_table(spark, tables_dir, "employee_output")
-    return team.unassigned_open_items(current_frame(spark, tables_dir), assignments)
+    return team.unassigned_open_items(current_frame(spark, tables_dir, current_table), assignments)
 
 
-def manager_open_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def manager_open_tasks(spark: SparkSession, tables_dir: str,
+                       current_table: str | None = None) -> DataFrame:
     managers = read_table(spark, tables_dir, "manager")
     assignments = read_table(spark, tables_dir, "employee_output")
-    return team.manager_open_tasks(managers, assignments, current_frame(spark, tables_dir))
+    current = current_frame(spark, tables_dir, current_table)
+    return team.manager_open_tasks(managers, assignments, current)
 
 
 def duplicate_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,14 +289,16 @@ FROM ranked WHERE rn = 1 GROUP BY projectid, day
 """
 
 
-def hierarchy_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hierarchy_depth(spark: SparkSession, tables_dir: str,
+                    current_table: str | None = None) -> DataFrame:
     """Depth and top-level ancestor of every current work item (NULL on cycles)."""
-    return hierarchy.depth_and_root(current_frame(spark, tables_dir))
+    return hierarchy.depth_and_root(current_frame(spark, tables_dir, current_table))
 
 
-def workitem_hierarchy_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def workitem_hierarchy_rollup(spark: SparkSession, tables_dir: str,
+                              current_table: str | None = None) -> DataFrame:
     """Subtree size and total logged time of every current work item."""
-    totals = hierarchy.subtree_totals(current_frame(spark, tables_dir), "logged_time")
+    totals = hierarchy.subtree_totals(current_frame(spark, tables_dir, current_table), "logged_time")
     return totals.select("id", "subtree_items",
                          F.col("subtree_total").alias("subtree_logged_time"))
 
