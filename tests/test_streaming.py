@@ -99,9 +99,13 @@ def test_upserts_in_any_grouping_and_with_replays(spark, tables_dir, tmp_path):
         arrive(folder, inbox, i)
         changes = J.file_stream(spark, str(inbox), WORKITEM_SCHEMA, max_files_per_trigger=1)
         J.run_until_caught_up(J.start_upserts(changes, root, ckpt))
+        if i == 0:
+            assert J.compact_current_state(spark, root) == 0
     # Replaying a group (the same rows arriving again) changes nothing.
     arrive(folders[0], inbox, 99)
     changes = J.file_stream(spark, str(inbox), WORKITEM_SCHEMA)
     J.run_until_caught_up(J.start_upserts(changes, root, ckpt))
-    got = J.read_latest(spark, root, WORKITEM_SCHEMA).collect()
-    assert_same_rows(got, duckdb_rows(tables_dir, E.UPSERT_LATEST_BY_ID_SQL))
+    expected = duckdb_rows(tables_dir, E.UPSERT_LATEST_BY_ID_SQL)
+    assert_same_rows(J.read_current_state(spark, root).collect(), expected)
+    assert J.compact_current_state(spark, root) >= 3
+    assert_same_rows(J.read_current_state(spark, root).collect(), expected)

@@ -7,10 +7,12 @@ is exactly-once:
 
 * append-only results go to Spark's Parquet file sink, whose commit log
   makes a replayed micro-batch invisible;
-* running aggregates and the current-state table are written per
-  micro-batch from ``foreachBatch`` into an epoch-partitioned table
-  (``epoch=<batch id>``): replaying a batch rewrites its own epoch with the
-  same rows, and readers take the newest committed epoch.
+* running aggregates are written per micro-batch from ``foreachBatch`` into
+  an epoch-partitioned table (``epoch=<batch id>``): replaying a batch
+  rewrites its own epoch with the same rows, and readers take the newest
+  committed epoch;
+* streamed upserts record each group's change rows (``batch=<id>``) and the
+  current state is read merge-on-read, so no micro-batch rewrites the table.
 
 ``run_until_caught_up`` processes everything available and stops
 (``availableNow``); a deployment can start the same queries with a
@@ -196,45 +198,96 @@ def stream_dedup_batch(spark: SparkSession, tables_dir: str, work: str | None =
     return read_back(spark, f"{work}/distinct", WORKITEM_SCHEMA)
 
 
-# --- upserts ----------------------------------------------------------------
+# --- upserts ---------------------------------------------------------------
+#
+# The streamed current-state table is kept merge-on-read, so a micro-batch
+# costs in proportion to its own rows, not to the table:
+#
+#   <root>/base/epoch=<k>     one row per id: the state with every change group
+#                             up to k folded in (k = -1: the initial state)
+#   <root>/changes/batch=<n>  the change rows of micro-batch n, as they arrived
+#
+# Readers take the newest base and upsert the change groups after it, passing
+# untouched ids through without a shuffle; ``compact_current_state`` folds the
+# changes into a new base version from time to time.
 
-def start_upserts(changes: DataFrame, target_root: str, checkpoint: str,
+BATCH = "batch"
+
+
+def initialise_current_state(spark: SparkSession, tables_dir: str, root: str) -> None:
+    """Base version -1 of the current-state table: the latest stored version of every item."""
+    base = f"{root.rstrip('/')}/base"
+    if latest_epoch(spark, base) is None:
+        current_workitems(spark, tables_dir, f"{base}/{EPOCH}=-1")
+
+
+def start_upserts(changes: DataFrame, root: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Upsert every arriving group of change rows into the epoch-versioned current state.
+    """Record every arriving group of change rows as change group ``batch=<id>``.
 
-    Group ``n`` reads the newest epoch below ``n + 1`` and writes epoch
-    ``n + 1``; a replayed group rewrites its own epoch from the same input,
-    and upserting is idempotent, so replays change nothing.
+    Rewriting a group's own partition makes a replay after a restart write
+    the same rows again, so replays are harmless.
     """
-    spark = changes.sparkSession
+    target = f"{root.rstrip('/')}/changes"
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        epoch = batch_id + 1
-        base = latest_epoch(spark, target_root, below=epoch)
-        current = read_epoch(spark, target_root, base, WORKITEM_SCHEMA)
-        write_epoch(versions.upsert_latest(current, batch), target_root, epoch)
+    def record(batch: DataFrame, batch_id: int) -> None:
+        (batch.select(*WORKITEM_SCHEMA.names)
+         .withColumn(BATCH, F.lit(batch_id).cast(T.LongType()))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH).parquet(target))
 
-    writer = (changes.writeStream.foreachBatch(apply)
+    writer = (changes.writeStream.foreachBatch(record)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def initialise_current_state(spark: SparkSession, tables_dir: str, target_root: str) -> None:
-    """Epoch 0 of the current-state table: the latest stored version of every item."""
-    if latest_epoch(spark, target_root) is None:
-        current_workitems(spark, tables_dir, f"{target_root.rstrip('/')}/{EPOCH}=0")
+def _change_rows(spark: SparkSession, root: str, after: int) -> DataFrame | None:
+    schema = T.StructType(WORKITEM_SCHEMA.fields + [T.StructField(BATCH, T.LongType())])
+    try:
+        changes = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/changes")
+    except Exception:  # no change group recorded yet: the folder does not exist
+        return None
+    return changes.where(F.col(BATCH) > F.lit(after))
+
+
+def read_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """The current state: the newest base with every later change group upserted."""
+    base_root = f"{root.rstrip('/')}/base"
+    folded = latest_epoch(spark, base_root)
+    base = read_epoch(spark, base_root, folded, WORKITEM_SCHEMA)
+    changes = _change_rows(spark, root, folded)
+    if changes is None:
+        return base
+    return versions.upsert_latest(base, changes.drop(BATCH))
+
+
+def compact_current_state(spark: SparkSession, root: str) -> int | None:
+    """Fold every recorded change group into a new base version; returns its number.
+
+    The new base is written as its own partition before readers switch to
+    it, and it is computed from the previous base and the changes, which
+    stay untouched, so a failed compaction leaves the table as it was.
+    """
+    base_root = f"{root.rstrip('/')}/base"
+    folded = latest_epoch(spark, base_root)
+    changes = _change_rows(spark, root, folded)
+    newest = None if changes is None else changes.agg(F.max(BATCH)).first()[0]
+    if newest is None:
+        return folded
+    write_epoch(read_current_state(spark, root), base_root, newest)
+    return newest
 
 
 def stream_upsert_batches(spark: SparkSession, tables_dir: str,
                           work: str | None = None) -> DataFrame:
     use_utc(spark)
     work = work or new_run_path(spark, "stream_upsert_batches")
-    target_root = f"{work}/current"
-    initialise_current_state(spark, tables_dir, target_root)
+    root = f"{work}/current"
+    initialise_current_state(spark, tables_dir, root)
     changes = file_stream(spark, tables_dir, WORKITEM_SCHEMA, glob="workitem_batch.parquet")
-    run_until_caught_up(start_upserts(changes, target_root, f"{work}/checkpoint"))
-    return read_latest(spark, target_root, WORKITEM_SCHEMA)
+    run_until_caught_up(start_upserts(changes, root, f"{work}/checkpoint"))
+    return read_current_state(spark, root)
 
 
 # DuckDB statement of the distinct batch rows (maps compared as sets), for tests.
