@@ -13,10 +13,6 @@ from pyspark.sql import types as T
 
 from worklens.sources.schema import STAGE_DONE, STATUS_IN_PROGRESS
 
-KPI_METRICS = ["total_items", "completed_items", "items_by_stage", "items_by_assignee",
-               "open_items_by_assignee"]
-
-
 def is_done(stage: Column) -> Column:
     """Stage exactly 'Done'. NULL stays NULL, so NULL rows are neither done nor open."""
     return stage == F.lit(STAGE_DONE)

@@ -56,14 +56,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a folder and return the root."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared checkpoint root for job outputs and staging."""
     return "/".join([checkpoint_root(spark), "worklens", *parts])
