@@ -180,3 +180,41 @@ def test_stale_items_floor_days(spark):
         "id string, projectid string, stage string, updateddate timestamp, createddate timestamp")
     got = {r.id: r.idle_days for r in stale_open_items(rows, "2023-12-01T00:00:00", 30).collect()}
     assert got == {"a": 30, "d": 45}
+
+
+def test_recent_window_and_lookback(spark):
+    now = "2023-10-24T14:35:36.784"
+    rows = spark.createDataFrame(
+        [(1, at("2023-10-24T00:00:00")), (2, at("2023-10-23T23:59:59.999999")),
+         (3, at("2023-10-24T14:35:36.784")), (4, at("2023-10-24T14:35:36.785")),
+         (5, at("2023-10-24T13:35:36.784")), (6, at("2023-10-24T13:35:36.783")), (7, None)],
+        "k int, updateddate timestamp")
+    assert {r.k for r in filters.recent(rows, "updateddate", now).collect()} == {1, 3, 5, 6}
+    last_hour = filters.recent(rows, "updateddate", now, lookback=timedelta(hours=1))
+    assert {r.k for r in last_hour.collect()} == {3, 5}
+
+
+def test_id_literal_takes_the_column_type(spark):
+    from worklens.plans.exports import select_by_id
+    rows = spark.createDataFrame([("28",), ("abc",), ("028",)], "id string")
+    assert [r.id for r in select_by_id(rows, 28).collect()] == ["28"]
+
+
+def test_writes_leave_the_catalog_alone(spark, tables_dir, tmp_path):
+    from worklens.plans import exports
+    before = {t.name for t in spark.catalog.listTables()}
+    exports.hourly_kpi_export(spark, tables_dir, output=str(tmp_path / "out"))
+    exports.sql_kpi_export(spark, tables_dir, output=str(tmp_path / "sql"))
+    after = {t.name for t in spark.catalog.listTables() if not t.isTemporary}
+    assert after <= before
+
+
+def test_kpi_column_names(spark, tables_dir):
+    from worklens.plans import reports
+    assert reports.rolling_hour_kpi(spark, tables_dir).columns == [
+        "status", "time_column", "date_column", "total_story_points", "status_count",
+        "estimated_time"]
+    assert reports.in_progress_points_report(spark, tables_dir).columns == [
+        "status", "total_story_points", "status_count"]
+    assert reports.daily_status_report(spark, tables_dir).columns == [
+        "status", "date_column", "count"]
