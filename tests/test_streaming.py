@@ -109,3 +109,12 @@ def test_upserts_in_any_grouping_and_with_replays(spark, tables_dir, tmp_path):
     assert_same_rows(J.read_current_state(spark, root).collect(), expected)
     assert J.compact_current_state(spark, root) >= 3
     assert_same_rows(J.read_current_state(spark, root).collect(), expected)
+
+
+def test_tables_stored_as_folders_stream_too(spark, tables_dir, tmp_path):
+    folder_tables = tmp_path / "tables"
+    for name in ("workitem_summary",):
+        read_table(spark, tables_dir, name).repartition(3).write.parquet(
+            str(folder_tables / f"{name}.parquet"))
+    got = J.stream_kpi_report(spark, str(folder_tables), work=str(tmp_path / "work"))
+    assert_same_rows(got.collect(), duckdb_rows(tables_dir, R.KPI_REPORT_SQL))

@@ -32,6 +32,8 @@ from worklens.plans.state import current_workitems
 from worklens.session import new_run_path, use_utc
 from worklens.sources.schema import RAW_SCHEMA, SUMMARY_SCHEMA, WORKITEM_SCHEMA
 from worklens.sources.sinks import read_back
+from worklens.sources.storage import is_folder
+from worklens.sources.tables import table_path
 
 EPOCH = "epoch"
 
@@ -47,6 +49,20 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: st
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str,
+                 schema: T.StructType) -> DataFrame:
+    """A stream of the files of table ``name`` under ``tables_dir``.
+
+    A table stored as a folder (``<name>.parquet/part-*.parquet``) is streamed
+    from that folder; a table stored as one file is picked out of
+    ``tables_dir`` by its file name.
+    """
+    folder = table_path(tables_dir, name)
+    if is_folder(spark, folder):
+        return file_stream(spark, folder, schema)
+    return file_stream(spark, tables_dir, schema, glob=f"{name}.parquet")
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -83,7 +99,7 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
 # --- typed ingest -----------------------------------------------------------
 
 def start_typed_ingest(spark: SparkSession, source: str, target: str, quarantine: str,
-                       checkpoint: str, glob: str | None = None,
+                       checkpoint: str, table: str | None = None,
                        available_now: bool = True) -> list[StreamingQuery]:
     """Convert arriving raw record files; accepted rows to ``target``, rejects to ``quarantine``.
 
@@ -92,7 +108,9 @@ def start_typed_ingest(spark: SparkSession, source: str, target: str, quarantine
     nor duplicates a record.
     """
     use_utc(spark)
-    conformed = quality.conform(file_stream(spark, source, RAW_SCHEMA, glob))
+    raw = (table_stream(spark, source, table, RAW_SCHEMA) if table
+           else file_stream(spark, source, RAW_SCHEMA))
+    conformed = quality.conform(raw)
 
     def start(df: DataFrame, path: str, name: str) -> StreamingQuery:
         writer = (df.writeStream.format("parquet").outputMode("append")
@@ -109,7 +127,7 @@ def stream_typed_ingest(spark: SparkSession, tables_dir: str, work: str | None =
     work = work or new_run_path(spark, "stream_typed_ingest")
     target = f"{work}/typed"
     for query in start_typed_ingest(spark, tables_dir, target, f"{work}/rejects",
-                                    f"{work}/checkpoint", glob="workitem_raw.parquet"):
+                                    f"{work}/checkpoint", table="workitem_raw"):
         run_until_caught_up(query)
     return read_back(spark, target, WORKITEM_SCHEMA)
 
@@ -137,7 +155,7 @@ def stream_hourly_status_counts(spark: SparkSession, tables_dir: str,
                                 work: str | None = None) -> DataFrame:
     use_utc(spark)
     work = work or new_run_path(spark, "stream_hourly_status_counts")
-    rows = file_stream(spark, tables_dir, WORKITEM_SCHEMA, glob="workitem.parquet")
+    rows = table_stream(spark, tables_dir, "workitem", WORKITEM_SCHEMA)
     run_until_caught_up(start_epoch_aggregate(hourly_status_aggregate(rows), f"{work}/result",
                                               f"{work}/checkpoint"))
     schema = T.StructType([T.StructField("status", T.StringType()),
@@ -166,7 +184,7 @@ def with_scalar_zeros(report: DataFrame) -> DataFrame:
 def stream_kpi_report(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     use_utc(spark)
     work = work or new_run_path(spark, "stream_kpi_report")
-    summary = file_stream(spark, tables_dir, SUMMARY_SCHEMA, glob="workitem_summary.parquet")
+    summary = table_stream(spark, tables_dir, "workitem_summary", SUMMARY_SCHEMA)
     run_until_caught_up(start_epoch_aggregate(kpi_aggregate(summary), f"{work}/result",
                                               f"{work}/checkpoint"))
     schema = T.StructType([T.StructField("metric", T.StringType()),
@@ -190,7 +208,7 @@ def distinct_stream(rows: DataFrame) -> DataFrame:
 def stream_dedup_batch(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     use_utc(spark)
     work = work or new_run_path(spark, "stream_dedup_batch")
-    rows = file_stream(spark, tables_dir, WORKITEM_SCHEMA, glob="workitem_batch.parquet")
+    rows = table_stream(spark, tables_dir, "workitem_batch", WORKITEM_SCHEMA)
     query = (distinct_stream(rows).writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start(f"{work}/distinct"))
@@ -285,7 +303,7 @@ def stream_upsert_batches(spark: SparkSession, tables_dir: str,
     work = work or new_run_path(spark, "stream_upsert_batches")
     root = f"{work}/current"
     initialise_current_state(spark, tables_dir, root)
-    changes = file_stream(spark, tables_dir, WORKITEM_SCHEMA, glob="workitem_batch.parquet")
+    changes = table_stream(spark, tables_dir, "workitem_batch", WORKITEM_SCHEMA)
     run_until_caught_up(start_upserts(changes, root, f"{work}/checkpoint"))
     return read_current_state(spark, root)
 
