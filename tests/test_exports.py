@@ -187,3 +187,20 @@ def test_merge_into_distinct_target_appends(spark, tables_dir, tmp_path):
     batch = read_table(spark, tables_dir, "workitem_batch")
     got = E.merge_into(spark, batch, target, target_is_distinct=True).collect()
     assert_same_rows(got, duckdb_rows(tables_dir, E.MERGE_DISTINCT_BATCH_SQL))
+
+
+def test_merge_on_read_upserts_in_steps(spark, tables_dir, tmp_path):
+    from worklens.plans.state import current_frame
+    from worklens.sources import versioned
+    root = str(tmp_path / "state")
+    versioned.initialise_current_state(spark, current_frame(spark, tables_dir), root)
+    batch = read_table(spark, tables_dir, "workitem_batch")
+    first, second = batch.randomSplit([0.5, 0.5], seed=5)
+    versioned.record_changes(second, root, versioned.next_change_group(spark, root))
+    assert versioned.compact_current_state(spark, root) == 0
+    versioned.record_changes(first, root, versioned.next_change_group(spark, root))
+    versioned.record_changes(first, root, versioned.next_change_group(spark, root))
+    expected = duckdb_rows(tables_dir, E.UPSERT_LATEST_BY_ID_SQL)
+    assert_same_rows(versioned.read_current_state(spark, root).collect(), expected)
+    assert versioned.compact_current_state(spark, root) == 2
+    assert_same_rows(versioned.read_current_state(spark, root).collect(), expected)

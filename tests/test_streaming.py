@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_same_rows, duckdb_rows
 from worklens.plans import exports as E
 from worklens.plans import reports as R
+from worklens.sources import versioned
 from worklens.streaming import jobs as J
 from worklens.sources.schema import WORKITEM_SCHEMA
 from worklens.sources.sinks import read_back
@@ -100,15 +101,15 @@ def test_upserts_in_any_grouping_and_with_replays(spark, tables_dir, tmp_path):
         changes = J.file_stream(spark, str(inbox), WORKITEM_SCHEMA, max_files_per_trigger=1)
         J.run_until_caught_up(J.start_upserts(changes, root, ckpt))
         if i == 0:
-            assert J.compact_current_state(spark, root) == 0
+            assert versioned.compact_current_state(spark, root) == 0
     # Replaying a group (the same rows arriving again) changes nothing.
     arrive(folders[0], inbox, 99)
     changes = J.file_stream(spark, str(inbox), WORKITEM_SCHEMA)
     J.run_until_caught_up(J.start_upserts(changes, root, ckpt))
     expected = duckdb_rows(tables_dir, E.UPSERT_LATEST_BY_ID_SQL)
-    assert_same_rows(J.read_current_state(spark, root).collect(), expected)
-    assert J.compact_current_state(spark, root) >= 3
-    assert_same_rows(J.read_current_state(spark, root).collect(), expected)
+    assert_same_rows(versioned.read_current_state(spark, root).collect(), expected)
+    assert versioned.compact_current_state(spark, root) >= 3
+    assert_same_rows(versioned.read_current_state(spark, root).collect(), expected)
 
 
 def test_tables_stored_as_folders_stream_too(spark, tables_dir, tmp_path):

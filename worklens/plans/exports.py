@@ -20,9 +20,9 @@ from pyspark.sql import types as T
 from worklens.operators import quality, versions
 from worklens.operators.filters import updated_after
 from worklens.plans.reports import DEFAULT_ANCHOR, in_progress_by_creation, rest_of_hour_kpi
-from worklens.plans.state import current_workitems, version_order_sql
+from worklens.plans.state import current_frame, version_order_sql
 from worklens.session import new_run_path, use_utc, work_path
-from worklens.sources import storage
+from worklens.sources import storage, versioned
 from worklens.sources.jdbc import write_jdbc
 from worklens.sources.schema import WORKITEM_COLUMNS, WORKITEM_SCHEMA
 from worklens.sources.sinks import (append_table, materialize, overwrite_table, read_back,
@@ -171,11 +171,20 @@ def upsert_into(spark: SparkSession, incoming: DataFrame, target: str) -> DataFr
 
 
 def upsert_latest_by_id(spark: SparkSession, tables_dir: str,
-                        target: str | None = None) -> DataFrame:
-    """Build the current-state table from the stored work items, then upsert the batch."""
-    target = target or new_run_path(spark, "current_state")
-    current_workitems(spark, tables_dir, target)
-    return upsert_into(spark, read_table(spark, tables_dir, "workitem_batch"), target)
+                        root: str | None = None) -> DataFrame:
+    """Upsert the incoming batch into the current-state table by id, latest version winning.
+
+    The table is kept merge-on-read (:mod:`worklens.sources.versioned`): it
+    is initialised once from the stored work items, the upsert records the
+    batch as a new change group (writing only the batch), and the result is
+    the table as read back. A failure never touches a stored row.
+    """
+    use_utc(spark)
+    root = root or new_run_path(spark, "current_state")
+    versioned.initialise_current_state(spark, current_frame(spark, tables_dir), root)
+    group = versioned.next_change_group(spark, root)
+    versioned.record_changes(read_table(spark, tables_dir, "workitem_batch"), root, group)
+    return versioned.read_current_state(spark, root)
 
 
 def _format_mark(mark: datetime) -> str:

@@ -12,7 +12,8 @@ is exactly-once:
   rewrites its own epoch with the same rows, and readers take the newest
   committed epoch;
 * streamed upserts record each group's change rows (``batch=<id>``) and the
-  current state is read merge-on-read, so no micro-batch rewrites the table.
+  current state is read merge-on-read (:mod:`worklens.sources.versioned`),
+  so no micro-batch rewrites the table.
 
 ``run_until_caught_up`` processes everything available and stops
 (``availableNow``); a deployment can start the same queries with a
@@ -27,17 +28,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from worklens.functions.rows import map_columns, restore_maps, with_comparable_maps
-from worklens.operators import kpis, quality, versions
-from worklens.plans.state import current_workitems
+from worklens.operators import kpis, quality
+from worklens.plans.state import current_frame
 from worklens.session import new_run_path, use_utc
 from worklens.sources.schema import RAW_SCHEMA, SUMMARY_SCHEMA, WORKITEM_SCHEMA
+from worklens.sources import versioned
 from worklens.sources.sinks import read_back
+from worklens.sources.versioned import read_latest, write_epoch
 from worklens.sources.storage import is_folder
 from worklens.sources.tables import table_path
 
-EPOCH = "epoch"
-
-
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files arriving in ``folder`` (optionally only names matching ``glob``)."""
@@ -69,33 +69,6 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
-    """Write ``df`` as partition ``epoch`` of ``root``, replacing only that partition."""
-    (df.withColumn(EPOCH, F.lit(epoch).cast(T.LongType()))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(EPOCH).parquet(root))
-
-
-def latest_epoch(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """The newest committed epoch of ``root`` (optionally only epochs below ``below``)."""
-    try:
-        epochs = spark.read.parquet(root).select(EPOCH)
-    except Exception:  # no epoch committed yet: the folder does not exist
-        return None
-    if below is not None:
-        epochs = epochs.where(F.col(EPOCH) < F.lit(below))
-    return epochs.agg(F.max(EPOCH)).first()[0]
-
-
-def read_epoch(spark: SparkSession, root: str, epoch: int, schema: T.StructType) -> DataFrame:
-    return read_back(spark, f"{root.rstrip('/')}/{EPOCH}={epoch}", schema)
-
-
-def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    epoch = latest_epoch(spark, root)
-    return None if epoch is None else read_epoch(spark, root, epoch, schema)
-
-
 # --- typed ingest -----------------------------------------------------------
 
 def start_typed_ingest(spark: SparkSession, source: str, target: str, quarantine: str,
@@ -217,26 +190,10 @@ def stream_dedup_batch(spark: SparkSession, tables_dir: str, work: str | None =
 
 
 # --- upserts ---------------------------------------------------------------
-#
-# The streamed current-state table is kept merge-on-read, so a micro-batch
-# costs in proportion to its own rows, not to the table:
-#
-#   <root>/base/epoch=<k>     one row per id: the state with every change group
-#                             up to k folded in (k = -1: the initial state)
-#   <root>/changes/batch=<n>  the change rows of micro-batch n, as they arrived
-#
-# Readers take the newest base and upsert the change groups after it, passing
-# untouched ids through without a shuffle; ``compact_current_state`` folds the
-# changes into a new base version from time to time.
-
-BATCH = "batch"
-
 
 def initialise_current_state(spark: SparkSession, tables_dir: str, root: str) -> None:
-    """Base version -1 of the current-state table: the latest stored version of every item."""
-    base = f"{root.rstrip('/')}/base"
-    if latest_epoch(spark, base) is None:
-        current_workitems(spark, tables_dir, f"{base}/{EPOCH}=-1")
+    """Base version -1 of the streamed current state: the latest stored version per item."""
+    versioned.initialise_current_state(spark, current_frame(spark, tables_dir), root)
 
 
 def start_upserts(changes: DataFrame, root: str, checkpoint: str,
@@ -246,13 +203,8 @@ def start_upserts(changes: DataFrame, root: str, checkpoint: str,
     Rewriting a group's own partition makes a replay after a restart write
     the same rows again, so replays are harmless.
     """
-    target = f"{root.rstrip('/')}/changes"
-
     def record(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*WORKITEM_SCHEMA.names)
-         .withColumn(BATCH, F.lit(batch_id).cast(T.LongType()))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(target))
+        versioned.record_changes(batch, root, batch_id)
 
     writer = (changes.writeStream.foreachBatch(record)
               .option("checkpointLocation", checkpoint))
@@ -260,43 +212,6 @@ def start_upserts(changes: DataFrame, root: str, checkpoint: str,
     return writer.start()
 
 
-def _change_rows(spark: SparkSession, root: str, after: int) -> DataFrame | None:
-    schema = T.StructType(WORKITEM_SCHEMA.fields + [T.StructField(BATCH, T.LongType())])
-    try:
-        changes = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/changes")
-    except Exception:  # no change group recorded yet: the folder does not exist
-        return None
-    return changes.where(F.col(BATCH) > F.lit(after))
-
-
-def read_current_state(spark: SparkSession, root: str) -> DataFrame:
-    """The current state: the newest base with every later change group upserted."""
-    base_root = f"{root.rstrip('/')}/base"
-    folded = latest_epoch(spark, base_root)
-    base = read_epoch(spark, base_root, folded, WORKITEM_SCHEMA)
-    changes = _change_rows(spark, root, folded)
-    if changes is None:
-        return base
-    return versions.upsert_latest(base, changes.drop(BATCH))
-
-
-def compact_current_state(spark: SparkSession, root: str) -> int | None:
-    """Fold every recorded change group into a new base version; returns its number.
-
-    The new base is written as its own partition before readers switch to
-    it, and it is computed from the previous base and the changes, which
-    stay untouched, so a failed compaction leaves the table as it was.
-    """
-    base_root = f"{root.rstrip('/')}/base"
-    folded = latest_epoch(spark, base_root)
-    changes = _change_rows(spark, root, folded)
-    newest = None if changes is None else changes.agg(F.max(BATCH)).first()[0]
-    if newest is None:
-        return folded
-    write_epoch(read_current_state(spark, root), base_root, newest)
-    return newest
-
-
 def stream_upsert_batches(spark: SparkSession, tables_dir: str,
                           work: str | None = None) -> DataFrame:
     use_utc(spark)
@@ -305,7 +220,7 @@ def stream_upsert_batches(spark: SparkSession, tables_dir: str,
     initialise_current_state(spark, tables_dir, root)
     changes = table_stream(spark, tables_dir, "workitem_batch", WORKITEM_SCHEMA)
     run_until_caught_up(start_upserts(changes, root, f"{work}/checkpoint"))
-    return read_current_state(spark, root)
+    return versioned.read_current_state(spark, root)
 
 
 # DuckDB statement of the distinct batch rows (maps compared as sets), for tests.
