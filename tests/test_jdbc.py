@@ -8,6 +8,7 @@ from worklens.sources.jdbc import jdbc_options, maps_as_json, read_jdbc
 
 
 def test_options_carry_connection_and_extras():
+    # Made-up host, user and password for the test; nothing connects.
     opts = jdbc_options("jdbc:postgresql://db/x", "public.workitem", user="u", password="p",
                         driver="org.postgresql.Driver", fetchsize=1000, queryTimeout=None)
     assert opts == {"url": "jdbc:postgresql://db/x", "dbtable": "public.workitem", "user": "u",
