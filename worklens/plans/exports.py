@@ -69,9 +69,9 @@ def partitioned_day_export(spark: SparkSession, tables_dir: str,
     return read_back(spark, folder, schema)
 
 
-def read_workitems_with_retry(spark: SparkSession, tables_dir: str, attempts: int = 3,
+def read_workitems_with_retry(spark: SparkSession, tables_dir: str, attempts: int = 1,
                               table: str = "workitem") -> DataFrame:
-    """Read a whole table, trying to open it up to ``attempts`` times."""
+    """Read a whole table, trying to open it up to ``attempts`` times (at least one)."""
     return read_with_retry(spark, table_path(tables_dir, table), attempts)
 
 

@@ -120,7 +120,11 @@ def rolling_hour_kpi(spark: SparkSession, tables_dir: str, anchor: str = DEFAULT
 
 def filter_recent(spark: SparkSession, tables_dir: str, now: str | None = DEFAULT_ANCHOR,
                   lookback: timedelta | None = None, column: str = "updateddate") -> DataFrame:
-    """Work items updated from midnight of ``now``'s day (or ``now - lookback``) to ``now``."""
+    """Work items updated from midnight of ``now``'s day (or ``now - lookback``) to ``now``.
+
+    ``now`` defaults to the reports' configured anchor, like the hour
+    windows; pass ``now=None`` for the current time.
+    """
     return filters.recent(_workitems(spark, tables_dir), column, now, lookback)
 
 
