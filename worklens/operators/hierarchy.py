@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,13 @@ def _saved(df: DataFrame) -> DataFrame:
     return materialize(df, "hierarchy")
 
 
+def _saved_counting(df: DataFrame, condition) -> tuple[DataFrame, int]:
+    """Write a round and count its rows matching ``condition`` in the same job."""
+    seen = Observation()
+    saved = _saved(df.observe(seen, F.count_if(condition).alias("n")))
+    return saved, int(seen.get["n"])
+
+
 def parent_links(items: DataFrame, id_col: str = "id", parent_col: str = "parentid") -> DataFrame:
     """(id, parent) with parent set only when it names an existing item."""
     ids = items.select(F.col(id_col).alias("_pid"))
@@ -47,13 +54,13 @@ def parent_links(items: DataFrame, id_col: str = "id", parent_col: str = "parent
 def roots_and_depths(links: DataFrame) -> DataFrame:
     """(id, root, depth) by pointer jumping; NULL root and depth on or behind a cycle."""
     is_root = F.col("parent").isNull()
-    state = _saved(links.select(
+    unresolved = F.col("root").isNull()
+    state, pending = _saved_counting(links.select(
         "id",
         F.when(is_root, F.col("id")).alias("root"),
         F.when(is_root, F.lit(0).cast(T.LongType())).alias("depth"),
         F.col("parent").alias("anc"),
-        F.when(~is_root, F.lit(1).cast(T.LongType())).alias("dist")))
-    pending = state.where(F.col("root").isNull()).count()
+        F.when(~is_root, F.lit(1).cast(T.LongType())).alias("dist")), unresolved)
     while pending > 0:
         ahead = state.select(F.col("id").alias("_a"), F.col("anc").alias("_a_anc"),
                              F.col("dist").alias("_a_dist"), F.col("root").alias("_a_root"),
@@ -66,8 +73,8 @@ def roots_and_depths(links: DataFrame) -> DataFrame:
                          F.when(found, F.col("dist") + F.col("_a_depth")).alias("depth"),
                          F.when(~found, F.col("_a_anc")).alias("anc"),
                          F.when(~found, F.col("dist") + F.col("_a_dist")).alias("dist")))
-        state = _saved(state.where(F.col("root").isNotNull()).unionByName(moved))
-        remaining = state.where(F.col("root").isNull()).count()
+        state, remaining = _saved_counting(
+            state.where(F.col("root").isNotNull()).unionByName(moved), unresolved)
         if remaining == pending:
             break
         pending = remaining
