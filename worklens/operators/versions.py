@@ -232,13 +232,16 @@ def consecutive_versions(df: DataFrame, carried: list[str], key: str = "id",
     ``prev`` (a struct of the earlier version's ``carried`` columns); the
     first version of an id has no row. Exact repeats collapse first
     (map-side) and versions are ordered as :func:`latest_per_id` orders
-    them. Ids with at most ``hot_group_rows`` versions are paired with a
-    window per id; if any id has more, the range-partitioned path is taken
-    so that no task holds a hot id's whole history.
+    them. When no id has more than ``hot_group_rows`` stored rows, versions
+    are paired with a window per id; otherwise the range-partitioned path is
+    taken so that no task holds a hot id's whole history.
     """
+    # Stored rows per id bound its distinct versions from above; counting them
+    # reads only the key column.
+    biggest = (df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+               .agg(F.max("n")).first()[0])
     versions = distinct_rows(df.where(F.col(time_column).isNotNull()))
     order = version_order_key(versions, time_column)
-    biggest = versions.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
     if biggest is None or biggest <= hot_group_rows:
         return _pairs_by_window(versions, key, order, carried)
     return _pairs_by_range(versions, key, order, carried)
