@@ -119,3 +119,13 @@ def test_tables_stored_as_folders_stream_too(spark, tables_dir, tmp_path):
             str(folder_tables / f"{name}.parquet"))
     got = J.stream_kpi_report(spark, str(folder_tables), work=str(tmp_path / "work"))
     assert_same_rows(got.collect(), duckdb_rows(tables_dir, R.KPI_REPORT_SQL))
+
+
+def test_bounded_dedup_removes_close_copies(spark, tables_dir, tmp_path):
+    rows = J.table_stream(spark, tables_dir, "workitem_batch", WORKITEM_SCHEMA)
+    out, ckpt = str(tmp_path / "distinct"), str(tmp_path / "checkpoint")
+    q = (J.distinct_stream(rows, within="1000 days").writeStream.format("parquet")
+         .option("checkpointLocation", ckpt).trigger(availableNow=True).start(out))
+    J.run_until_caught_up(q)
+    got = read_back(spark, out, WORKITEM_SCHEMA).collect()
+    assert_same_rows(got, duckdb_rows(tables_dir, J.DISTINCT_BATCH_SQL))

@@ -170,13 +170,23 @@ def stream_kpi_report(spark: SparkSession, tables_dir: str, work: str | None = N
 
 # --- deduplication ----------------------------------------------------------
 
-def distinct_stream(rows: DataFrame) -> DataFrame:
+def distinct_stream(rows: DataFrame, within: str | None = None,
+                    time_column: str = "updateddate") -> DataFrame:
     """Each distinct row once, the first time it arrives (maps compared as sets).
 
-    Every row seen so far is kept in the state store of the checkpoint.
+    By default every row seen so far is kept in the state store of the
+    checkpoint, which makes the result exact however late a copy arrives.
+    With ``within`` (a delay such as ``"2 hours"``) state is bounded
+    instead: a watermark on ``time_column`` lets Spark forget a row once
+    event time has moved ``within`` past it, so only copies arriving within
+    that delay are removed.
     """
     maps = map_columns(rows)
-    return restore_maps(with_comparable_maps(rows).dropDuplicates(), maps)
+    comparable = with_comparable_maps(rows)
+    if within is None:
+        return restore_maps(comparable.dropDuplicates(), maps)
+    watermarked = comparable.withWatermark(time_column, within)
+    return restore_maps(watermarked.dropDuplicatesWithinWatermark(), maps)
 
 
 def stream_dedup_batch(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
