@@ -24,6 +24,7 @@ CASES = [
     (S.stage_dwell_hours, S.STAGE_DWELL_HOURS_SQL),
     (S.reopened_items, S.REOPENED_ITEMS_SQL),
     (S.weekly_done_throughput, S.WEEKLY_DONE_THROUGHPUT_SQL),
+    (S.assignee_throughput, S.ASSIGNEE_THROUGHPUT_SQL),
 ]
 
 

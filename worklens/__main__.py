@@ -45,6 +45,7 @@ JOBS = {
     "stage_dwell_hours": state.stage_dwell_hours,
     "reopened_items": state.reopened_items,
     "weekly_done_throughput": state.weekly_done_throughput,
+    "assignee_throughput": state.assignee_throughput,
     "hierarchy_depth": state.hierarchy_depth,
     "workitem_hierarchy_rollup": state.workitem_hierarchy_rollup,
     "orphan_parents": state.orphan_parents,

@@ -294,3 +294,18 @@ def weekly_done_throughput(df: DataFrame, key: str = "id", done_stage: str = "Do
         F.col(f"_f._c{fields['story_point']}").alias("story_point"))
     return rows.groupBy("projectid", "week_start").agg(
         F.count(F.lit(1)).alias("done_items"), F.sum("story_point").alias("done_story_points"))
+
+
+def assignee_throughput(summary: DataFrame, df: DataFrame, done_stage: str = "Done") -> DataFrame:
+    """Per summary assignee and ISO week (Monday, UTC): items first reaching Done that week.
+
+    Every summary row counts once under its assignee (NULL is a group of its
+    own), matched by id to the item's first Done time from the stored
+    versions; rows whose item never reached Done are left out. The stored
+    versions are reduced to one row per id before the join.
+    """
+    done = cycle_time(df, done_stage=done_stage).select(
+        F.col("id").alias("_done_id"), F.to_date(F.date_trunc("week", "done_at")).alias("week_start"))
+    rows = summary.select("id", "assignee")
+    return (rows.join(done, rows["id"] == done["_done_id"], "inner")
+            .groupBy("assignee", "week_start").agg(F.count(F.lit(1)).alias("done_items")))

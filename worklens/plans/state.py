@@ -140,6 +140,12 @@ def weekly_done_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.weekly_done_throughput(workitems(spark, tables_dir))
 
 
+def assignee_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items first reaching Done per summary assignee and ISO week."""
+    summary = read_table(spark, tables_dir, "workitem_summary")
+    return versions.assignee_throughput(summary, workitems(spark, tables_dir))
+
+
 def version_order_sql(alias: str = "") -> str:
     """DuckDB ORDER BY of versions, greatest first (NULL updateddate oldest)."""
     p = f"{alias}." if alias else ""
@@ -345,3 +351,13 @@ SELECT projectid, CAST(date_trunc('week', updateddate AT TIME ZONE 'UTC') AS DAT
 FROM (SELECT * FROM firsts f WHERE r = (SELECT max(r) FROM firsts g WHERE g.id = f.id))
 GROUP BY 1, 2
 """
+
+ASSIGNEE_THROUGHPUT_SQL = """
+WITH done AS (
+  SELECT id, min(updateddate) AS done_at FROM workitem
+  WHERE stage = 'Done' AND updateddate IS NOT NULL GROUP BY id)
+SELECT s.assignee, CAST(date_trunc('week', d.done_at AT TIME ZONE 'UTC') AS DATE) AS week_start,
+       count(*)::BIGINT AS done_items
+FROM workitem_summary s JOIN done d ON s.id = d.id
+GROUP BY 1, 2
+"""
