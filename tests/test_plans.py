@@ -45,3 +45,17 @@ def test_no_python_udfs(spark, tables_dir, job):
     text = plan_text(job(spark, tables_dir))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
         assert marker not in text
+
+
+@pytest.mark.parametrize("job", [
+    reports.kpi_report, reports.kpi_report_by_project, reports.top_open_assignees,
+    reports.daily_status_report, state.project_kpis, state.tenant_project_rollup,
+    state.assignee_workload, state.unassigned_open_items, state.manager_open_tasks,
+    state.orphan_parents, state.daily_open_points, state.weekly_done_throughput,
+    state.assignee_throughput, team.join_on_condition, team.join_three_way,
+    team.manager_join_chain, team.tasks_per_rank, profiles.exact_distinct_contributors,
+    profiles.frequent_projects])
+def test_no_cross_or_nested_loop_joins(spark, tables_dir, job):
+    text = plan_text(job(spark, tables_dir))
+    for marker in ("CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert marker not in text
