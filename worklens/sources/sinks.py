@@ -10,12 +10,16 @@ the staged copy is still there to replace the target from.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from worklens.session import new_run_path
 from worklens.sources.storage import path_exists, remove_own_path
 
+log = logging.getLogger(__name__)
+
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows to a Parquet table folder, creating it if absent. No deduplication."""
@@ -45,9 +49,12 @@ def replace_table(spark: SparkSession, df: DataFrame, target: str, staging: str,
     """Replace ``target`` with ``df`` (which may read ``target``) via a durable staged copy.
 
     ``staging`` must be a fresh folder owned by this run; it is removed
-    after the target has been rewritten. Returns the target as read back.
+    after the target has been rewritten. If the rewrite fails, the staged
+    copy stays (its path is logged) and the target can be restored from it.
+    Returns the target as read back.
     """
     overwrite_table(df, staging)
+    log.info("new contents of %s staged at %s; replacing the target", target, staging)
     overwrite_table(read_back(spark, staging, schema), target)
     remove_own_path(spark, staging)
     return read_back(spark, target, schema)
