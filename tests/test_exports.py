@@ -26,8 +26,10 @@ def seed_target(spark, tables_dir, tmp_path, name="target"):
     (E.incremental_extract, E.INCREMENTAL_EXTRACT_FIRST_RUN_SQL),
     (E.upsert_latest_by_id, E.UPSERT_LATEST_BY_ID_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
-def test_export_matches_duckdb(spark, tables_dir, job, sql):
-    assert_same_rows(job(spark, tables_dir).collect(), duckdb_rows(tables_dir, sql))
+@pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
+def test_export_matches_duckdb(spark, request, folder, job, sql):
+    tables = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, tables).collect(), duckdb_rows(tables, sql))
 
 
 def test_export_replaces_previous_contents(spark, tables_dir, tmp_path):
