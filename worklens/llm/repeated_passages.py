@@ -93,8 +93,8 @@ def drop_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     shared = (spans.groupBy("span").agg(F.min("id").alias("owner"), F.max("id").alias("last"),
                                         F.max("again").alias("twice")).where("owner < last or twice"))
     covered = (spans.join(shared.select("span", "owner"), "span").where("again or id != owner")
-               .groupBy("id").agg(F.collect_set(F.struct("first", "end")).alias("_covered")))
-    joined = docs.join(covered, F.col(doc_id).cast("bigint") == F.col("id"), "left").drop("id")
+               .groupBy(F.col("id").alias("_id")).agg(F.collect_set(F.struct("first", "end")).alias("_covered")))
+    joined = docs.join(covered, F.col(doc_id).cast("bigint") == F.col("_id"), "left").drop("_id")
 
     return _cut(joined, text)
 
