@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A plain decimal number: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A signed whole number.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # 'yyyy-MM-dd', optionally followed by ' HH:mm:ss' or 'THH:mm:ss' and a fraction.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 # Exactly four digits, '-', two digits, '-', two digits.
-DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Accepted spellings of booleans, compared case-insensitively after trimming.
 TRUE_WORDS = ["true", "t", "yes", "y", "1"]
@@ -69,7 +69,9 @@ def to_customfields(c: Column) -> Column:
     The text is parsed once into a map of variants so that non-text values
     (numbers, nested objects) can be told apart and refused as a whole.
     """
-    parsed = F.from_json(c, "map<string,variant>")
+    # Read as the only element of a list, the text can't have anything after the object.
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string,variant>>", {"allowSingleQuotes": "false"})
+    parsed = F.when(F.size(listed) == 1, F.element_at(listed, 1))
     only_text = F.forall(
         F.map_values(parsed),
         lambda v: F.is_variant_null(v) | (F.schema_of_variant(v) == F.lit("STRING")))

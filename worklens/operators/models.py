@@ -13,7 +13,6 @@ the quality figure (area under the ROC curve, or RMSE against the mean).
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -24,7 +23,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from worklens.sources.storage import path_exists
+
 
 HOLD_OUT_SUFFIX = "0"
 # Stand-in for a missing numeric feature; trees split it off from real values.
@@ -92,11 +92,8 @@ def overdue_pipeline(seed: int = 7) -> Pipeline:
 def fit_or_load(pipeline: Pipeline, training: DataFrame, model_path: str | None,
                 retrain: bool = False) -> PipelineModel:
     """Load the pipeline saved at ``model_path``, or fit it on ``training`` and save it there."""
-    if model_path and not retrain:
-        try:
-            return PipelineModel.load(model_path)
-        except Exception as exc:  # nothing saved there yet: train below
-            log.info("no saved model at %s (%s); training", model_path, type(exc).__name__)
+    if model_path and not retrain and path_exists(training.sparkSession, model_path):
+        return PipelineModel.load(model_path)
     model = pipeline.fit(training)
     if model_path:
         model.write().overwrite().save(model_path)

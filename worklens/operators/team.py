@@ -24,10 +24,10 @@ def manager_rank_grades(manager: DataFrame, manager_rank: DataFrame,
     """:func:`manager_ranks` joined to rank grades on manager id = grade rank, both keys kept.
 
     The grade's ``rank`` clashes with the manager's ``rank`` and becomes ``rank_right``.
-    The grade list is a fixed, tiny table and is broadcast.
+    Spark broadcasts the grade list if it is small.
     """
     left = manager_ranks(manager, manager_rank)
-    grades = F.broadcast(rank_grade.withColumnRenamed("rank", "rank_right"))
+    grades = rank_grade.withColumnRenamed("rank", "rank_right")
     return left.join(grades, left["id"] == grades["rank_right"], "inner")
 
 
@@ -37,7 +37,7 @@ def manager_task_chain(manager: DataFrame, employee_output: DataFrame, manager_r
     return join_chain(manager, [
         JoinStep(employee_output, "id"),
         JoinStep(manager_rank, "id"),
-        JoinStep(F.broadcast(rank_grade), "rank"),
+        JoinStep(rank_grade, "rank"),
     ])
 
 
@@ -80,7 +80,7 @@ def tasks_per_rank(employee_output: DataFrame, manager_rank: DataFrame,
     """
     per_manager = employee_output.groupBy("id").agg(F.count(F.lit(1)).alias("_tasks"))
     ranked = per_manager.join(manager_rank.select("id", "rank"), "id", "left")
-    graded = ranked.join(F.broadcast(rank_grade.select("rank", "rank_name")), "rank", "left")
+    graded = ranked.join(rank_grade.select("rank", "rank_name"), "rank", "left")
     return graded.groupBy("rank_name").agg(
         F.sum("_tasks").alias("task_count"),
         F.count_distinct("id").alias("manager_count"))

@@ -193,7 +193,11 @@ def _format_mark(mark: datetime) -> str:
 
 def read_mark(spark: SparkSession, mark_file: str) -> datetime | None:
     text = storage.read_text(spark, mark_file)
-    return datetime.fromisoformat(text.strip()) if text and text.strip() else None
+    if text is None:
+        return None
+    if not text.strip():
+        raise ValueError(f"the mark in {mark_file} is empty; restore it, or remove the file to start over")
+    return datetime.fromisoformat(text.strip())
 
 
 def extract_since_mark(spark: SparkSession, rows: DataFrame, sink: str, mark_file: str,
@@ -207,7 +211,7 @@ def extract_since_mark(spark: SparkSession, rows: DataFrame, sink: str, mark_fil
     Returns the extracted rows as read back and the new mark.
     """
     mark = read_mark(spark, mark_file)
-    label = _format_mark(mark) if mark else "start"
+    label = _format_mark(mark).replace(":", "-") if mark else "start"
     part = f"{sink.rstrip('/')}/extract_from={label}"
     overwrite_table(updated_after(rows, column, mark), part)
     written = read_back(spark, part, rows.schema)

@@ -35,19 +35,30 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically enough for a marker (create, overwrite)."""
+    """Replace a small text file by a new one that is written in full first.
+
+    After a stop in between, the old text or the new one (beside it, under its
+    own name with ``.new``) is whole; ``read_text`` finds either.
+    """
     fs, hpath = _fs_and_path(spark, path)
-    out = fs.create(hpath, True)
+    _, new = _fs_and_path(spark, f"{path}.new")
+    out = fs.create(new, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(hpath):
+        fs.delete(hpath, False)
+    if not fs.rename(new, hpath):
+        raise OSError(f"could not put {path}.new in place of {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
-        return None
+        _, hpath = _fs_and_path(spark, f"{path}.new")
+        if not fs.exists(hpath):
+            return None
     stream = fs.open(hpath)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(

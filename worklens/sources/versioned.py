@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from worklens.sources.storage import path_exists
 from worklens.operators import versions
 from worklens.sources.schema import WORKITEM_SCHEMA
 from worklens.sources.sinks import read_back
@@ -44,10 +45,9 @@ def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
 
 def latest_epoch(spark: SparkSession, root: str, below: int | None = None) -> int | None:
     """The newest committed epoch of ``root`` (optionally only epochs below ``below``)."""
-    try:
-        epochs = spark.read.parquet(root).select(EPOCH)
-    except Exception:  # no epoch committed yet: the folder does not exist
+    if not path_exists(spark, root):  # no epoch committed yet
         return None
+    epochs = spark.read.parquet(root).select(EPOCH)
     if below is not None:
         epochs = epochs.where(F.col(EPOCH) < F.lit(below))
     return epochs.agg(F.max(EPOCH)).first()[0]
@@ -87,10 +87,9 @@ def record_changes(changes: DataFrame, root: str, group: int) -> None:
 def change_rows(spark: SparkSession, root: str, after: int) -> DataFrame | None:
     """Change rows of the groups numbered above ``after``, or None before any group."""
     schema = T.StructType(WORKITEM_SCHEMA.fields + [T.StructField(BATCH, T.LongType())])
-    try:
-        changes = spark.read.schema(schema).parquet(_changes(root))
-    except Exception:  # no change group recorded yet: the folder does not exist
+    if not path_exists(spark, _changes(root)):  # no change group recorded yet
         return None
+    changes = spark.read.schema(schema).parquet(_changes(root))
     return changes.where(F.col(BATCH) > F.lit(after))
 
 
