@@ -70,8 +70,8 @@ def repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     id are one document. Null texts have no lines. Rows without an id have no
     repeats and are none.
     """
-    rows = docs.select(F.col(doc_id).alias("id"), F.posexplode(F.split(text, "\n")).alias("line", "text")).where("id is not null")
-    rows = rows.select("id", "line", line_words("text").alias("words")).where(F.size("words") > 0)
+    texts = docs.select(F.col(doc_id).alias("id"), F.posexplode(F.split(text, "\n")).alias("line", "text")).where("id is not null")
+    rows = texts.select("id", "line", line_words("text").alias("words")).where(F.size("words") > 0)
     near = F.size("words") >= NEAR_WORDS
     lines = written(rows.select("id", "line", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"),
                                 F.when(near, _halves(F.col("words"))).alias("halves")), "lines")
@@ -81,8 +81,9 @@ def repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     halves = firsts.select("id", "line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     partners = halves.join(shared, "half").select("id", "line").distinct()
-    chosen = rows.join(partners, ["id", "line"]).dropDuplicates(["id", "line"])
-    chosen = written(chosen.orderBy("id", "line").withColumn("place", F.monotonically_increasing_id()), "chosen")
+    # Lines are shuffled as they are; lists of their words would take more than twice the room.
+    chosen = texts.join(partners, ["id", "line"]).groupBy("id", "line").agg(F.max("text").alias("text")).orderBy("id", "line")
+    chosen = written(chosen.select("id", "line", line_words("text").alias("words"), F.monotonically_increasing_id().alias("place")), "chosen")
     variants = _variants(chosen.select("place", "words"))
     groups = variants.groupBy("variant").agg(F.min("place").alias("earliest"), F.max("place").alias("last")).where("earliest < last")
     pairs = variants.join(groups, "variant").where("place > earliest").select("place", "earliest").distinct()
