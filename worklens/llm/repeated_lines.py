@@ -8,6 +8,8 @@ are hashed and grouped, and each line of a group goes but the earliest.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,24 +19,24 @@ from worklens.llm.store import written
 NEAR_WORDS = 8
 
 
-def line_words(line: str) -> Column:
-    """The line's words in lower case, as white space separates them."""
-    return F.array_remove(F.split(F.translate(F.lower(line), "\t\r\f\v", "    "), " "), "")
+def _plain(text: Column) -> Column:
+    """The text in lower case, with single spaces where a line has other white space."""
+    odd = reduce(Column.__or__, [F.contains(text, F.lit(space)) for space in ("\t", "\r", "\f", "\v", "  ")])
+    spaced = F.when(odd, F.regexp_replace(text, "[ \t\r\f\v]+", " ")).otherwise(text)
+    return F.lower(spaced)
 
 
-def _halves(words: Column) -> Column:
-    """Hashes of halves of a line; lines within one edit share at least one.
+def _ends(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``ends``: hashes of their beginnings and ends, of which lines within one edit share one.
 
-    The edit lies in one half, and the other is the same. A line of n words takes
-    part as the longer or equal one of lines of n and as the longer of n - 1 words.
+    Both are 2^k words long and at most half of the line, so an edit leaves one of
+    them as it was. A line of 2^k words also has the ends of lines with a word less.
     """
-    size = F.size(words)
-    out = []
-    for length in (size, size - 1):
-        half = F.floor(length / 2).cast("int")
-        out += [F.xxhash64(F.lit("head"), length, F.slice(words, 1, half)),
-                F.xxhash64(F.lit("tail"), length, F.slice(words, size - (length - half) + 1, length - half))]
-    return F.array(*out)
+    half = F.expr("shiftleft(1, length(bin(n)) - 2)")
+    cut = lambda words: F.array(*[F.xxhash64(F.lit(side), words, F.call_function("substring_index", F.col("line_text"), F.lit(" "), words * sign))
+                                  for side, sign in (("head", 1), ("tail", -1))])
+    both = F.when(F.col("n") == 2 * F.col("half"), F.concat(cut(F.col("half")), cut(F.shiftright("half", 1)))).otherwise(cut(F.col("half")))
+    return lines.withColumn("half", half).withColumn("ends", F.when(F.col("n") >= NEAR_WORDS, both)).drop("half")
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -70,20 +72,21 @@ def repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     id are one document. Null texts have no lines. Rows without an id have no
     repeats and are none.
     """
-    texts = docs.select(F.col(doc_id).alias("id"), F.posexplode(F.split(text, "\n")).alias("line", "text")).where("id is not null")
-    rows = texts.select("id", "line", line_words("text").alias("words")).where(F.size("words") > 0)
-    near = F.size("words") >= NEAR_WORDS
-    lines = written(rows.select("id", "line", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"),
-                                F.when(near, _halves(F.col("words"))).alias("halves")), "lines")
+    texts = docs.where(F.col(doc_id).isNotNull()).select(
+        F.col(doc_id).alias("id"), F.posexplode(F.split(_plain(F.col(text)), "\n")).alias("line", "line_text"))
+    rows = texts.withColumn("line_text", F.trim("line_text")).where("line_text != ''")
+    counted = rows.withColumn("n", F.expr("octet_length(line_text) - octet_length(replace(line_text, ' ', '')) + 1"))
+    lines = written(_ends(counted).select("id", "line", F.xxhash64("line_text").alias("h1"),
+                                          F.xxhash64(F.lit(1), "line_text").alias("h2"), "ends"), "lines")
     firsts = written(lines.groupBy("h1", "h2").agg(
-        F.min(F.struct("id", "line", "halves")).alias("first")).select("h1", "h2", "first.*"), "firsts")
-    # Only lines that share a half with another can be within one edit of it.
-    halves = firsts.select("id", "line", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    partners = halves.join(shared, "half").select("id", "line").distinct()
+        F.min(F.struct("id", "line", "ends")).alias("first")).select("h1", "h2", "first.*"), "firsts")
+    # Only lines that share an end with another can be within one edit of it.
+    ends = firsts.select("id", "line", F.explode("ends").alias("end"))
+    shared = ends.groupBy("end").agg(F.count("*").alias("n")).where("n > 1").select("end")
+    partners = ends.join(shared, "end").select("id", "line").distinct()
     # Lines are shuffled as they are; lists of their words would take more than twice the room.
-    chosen = texts.join(partners, ["id", "line"]).groupBy("id", "line").agg(F.max("text").alias("text")).orderBy("id", "line")
-    chosen = written(chosen.select("id", "line", line_words("text").alias("words"), F.monotonically_increasing_id().alias("place")), "chosen")
+    chosen = rows.join(partners, ["id", "line"]).groupBy("id", "line").agg(F.max("line_text").alias("line_text")).orderBy("id", "line")
+    chosen = written(chosen.select("id", "line", F.split("line_text", " ").alias("words"), F.monotonically_increasing_id().alias("place")), "chosen")
     variants = _variants(chosen.select("place", "words"))
     groups = variants.groupBy("variant").agg(F.min("place").alias("earliest"), F.max("place").alias("last")).where("earliest < last")
     pairs = variants.join(groups, "variant").where("place > earliest").select("place", "earliest").distinct()
