@@ -127,7 +127,6 @@ def _sign(texts: Texts) -> list[pa.Array]:
 
 def _elements(texts: Texts) -> list[pa.Array]:
     elements, first = weighted_shingles(find_words(texts))
-    elements = (elements >> np.uint64(32)).astype(np.uint32)
     return [pa.array([np.unique(elements[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())]
 
 
@@ -141,7 +140,7 @@ def _alike(a: str, b: str) -> Column:
 
 def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
     def similar(a: bytes, b: bytes) -> bool:
-        x, y = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
+        x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
         if min(len(x), len(y)) < SIMILARITY * max(len(x), len(y)):
             return False
         both = len(np.intersect1d(x, y, assume_unique=True))
@@ -165,6 +164,24 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return dealt.join(left, ["a", "copy"]).where(similar("a_set", "b_set")).select("a", "b")
 
 
+def _common_elements(sets: DataFrame) -> DataFrame:
+    """(id, total, common): the size of each set and how many of its elements other sets have too."""
+    def run(batches):
+        for batch in batches:
+            for begin in range(0, len(batch), 256):
+                ids, elements = (batch.slice(begin, 256).column(name) for name in ("id", "elements"))
+                found = [np.frombuffer(x, np.int64) for x in elements.to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(ids.to_numpy(), [len(x) for x in found])), pa.array(np.concatenate(found))], names=["id", "element"])
+
+    elements = sets.select("id", "elements").mapInArrow(run, "id bigint, element bigint")
+    alone = (elements.groupBy("element").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
+             .groupBy("id").agg(F.count("*").alias("alone")))
+    total = (F.octet_length("elements") / 8).cast("int")
+    return sets.select("id", total.alias("total")).join(alone, "id", "left").select(
+        "id", "total", (F.col("total") - F.coalesce("alone", F.lit(0))).cast("int").alias("common"))
+
+
 def _similar_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect all similar documents which share a bucket.
 
@@ -172,8 +189,9 @@ def _similar_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     shares buckets with most documents, as the original of many copies does. That
     joins nearly all into one class. Buckets that still hold several classes get
     more and more members to compare with, until all had their turn; documents
-    already in the same class are not compared again. So no link is lost, and the
-    number of comparisons follows what is left over, not the square of a group.
+    already in the same class are not compared again, nor are those that have too many
+    elements of their own to be similar. So no link is lost, and the number of
+    comparisons follows what is left over, not the square of a group.
     """
     center = (members.groupBy("bucket").agg(F.max(F.struct("shared", "id", *SKETCH)).alias("center"))
               .select("bucket", F.col("center.id").alias("a"), *[F.col(f"center.{x}").alias(f"a_{x}") for x in SKETCH]))
@@ -183,6 +201,10 @@ def _similar_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     classes = connected_classes(links)
     turn = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) * F.col("size") / (1 << 20)
     members = members.select("bucket", "id", "size", *SKETCH, turn.alias("turn"))
+    common = written(_common_elements(sets), "common")
+    members = members.join(common.where(F.col("common") >= SIMILARITY * F.col("total")), "id")
+    overlap = F.least("common", "a_common")
+    possible = overlap >= SIMILARITY * (F.col("total") + F.col("a_total") - overlap)
     done, reach = 0, TURNS
     while True:
         several = (members.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id")))
@@ -192,10 +214,10 @@ def _similar_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
         if largest is None:
             return links
         now = members.where((F.col("turn") >= done) & (F.col("turn") < reach)).select(
-            "bucket", F.col("id").alias("a"), F.col("class").alias("a_class"), *[F.col(x).alias(f"a_{x}") for x in SKETCH])
+            "bucket", F.col("id").alias("a"), F.col("class").alias("a_class"), *[F.col(x).alias(f"a_{x}") for x in (*SKETCH, "total", "common")])
         pairs = (members.where(F.col("turn") >= done).join(
             now, (members["bucket"] == now["bucket"]) & (F.col("class") != F.col("a_class"))
-            & _alike("", "a_") & ((F.col("turn") >= reach) | (F.col("id") > F.col("a")))).select("a", F.col("id").alias("b")).distinct())
+            & possible & _alike("", "a_") & ((F.col("turn") >= reach) | (F.col("id") > F.col("a")))).select("a", F.col("id").alias("b")).distinct())
         new = written(_compare(written(pairs, "pairs"), sets), "links")
         links = links.unionByName(new)
         if reach >= largest:
