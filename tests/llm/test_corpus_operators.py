@@ -191,6 +191,17 @@ def test_perplexity(spark, docs, texts):
     assert rows[36].perplexity > rows[1].perplexity
 
 
+def test_perplexity_knows_words(spark):
+    lot = random.Random(3)
+    usual = ["ab" * n for n in (1, 2, 3, 5, 6, 7)]
+    rows = [(i, " ".join(lot.choices(usual, k=80)), "en") for i in range(60)]
+    # Every four characters in a row of this word stand in the usual ones too.
+    rows.append((60, " ".join(lot.choices([*usual, "ab" * 4], k=80)), "en"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = {r.doc_id: r.kept for r in judge_by_perplexity(docs, docs.where("doc_id < 50")).collect()}
+    assert not kept[60] and sum(kept.values()) >= 55
+
+
 @pytest.mark.parametrize("operator", [
     repeated_lines, group_near_copies, pack_into_shards, find_secrets, drop_repeated_passages, judge_quality,
     find_licences, mix_sources, lambda d: judge_by_perplexity(d, d), lambda d: mark_benchmark_passages(d, d, item="doc_id")])
