@@ -143,6 +143,16 @@ def test_repeated_passages(docs, texts):
     assert rows[None].text == texts[4] and rows[32].text is None and rows[33].text == ""
 
 
+def test_repeated_passages_with_short_ends(spark):
+    sentence = lambda name, n: " ".join(f"{name}{k}" for k in range(n)) + "."
+    passage = " ".join([sentence("a", 12), sentence("b", 12), sentence("c", 5)])
+    own = [sentence(name, 30) for name in "xyz"]
+    texts = [passage, passage, f"{own[0]} {passage} {own[1]}", f"{sentence('d', 3)} {passage}\n{own[2]}"]
+    rows = drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    left = {r.doc_id: r.text.split() for r in rows}
+    assert left == {0: passage.split(), 1: [], 2: f"{own[0]} {own[1]}".split(), 3: f"{sentence('d', 3)} {own[2]}".split()}
+
+
 def test_secrets(docs, texts):
     python = {"assign": re.compile(BASE_RULES[0].pattern, re.A), "access": re.compile("AKIA[A-Z0-9]+"), "hex": re.compile("[0-9a-f]+")}
     for row in find_secrets(docs, BASE_RULES).collect():

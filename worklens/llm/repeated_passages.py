@@ -1,7 +1,8 @@
 """Remove passages that stand in several documents, or several times in one.
 
-A span is a run of consecutive sentences of at least 20 words together. Spans are
-hashed and joined over all documents; the first document that has one keeps it.
+A span is a run of consecutive sentences of at least 20 words together. The shortest
+ones from each sentence on, and up to each sentence, cover a passage to both its ends.
+They are hashed and joined over all documents; the first document that has one keeps it.
 """
 
 from __future__ import annotations
@@ -46,12 +47,17 @@ class Sentences:
         self.begin = words.starts[self.first_word[:-1]]
 
     def spans(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Text, first sentence, end and hash of the shortest span from each sentence on."""
-        first = np.arange(len(self.first_word) - 1)
+        """Text, first sentence, end and hash of the shortest spans that begin or end at each sentence."""
+        number = np.arange(len(self.first_word) - 1)
         text = np.repeat(np.arange(len(self.of_text) - 1), np.diff(self.of_text))
         end = np.searchsorted(self.first_word, self.first_word[:-1] + SPAN_WORDS)
-        whole = end <= self.of_text[text + 1]
-        first, end, text = first[whole], end[whole], text[whole]
+        begin = np.searchsorted(self.first_word, self.first_word[1:] - SPAN_WORDS, "right") - 1
+        onward, back = end <= self.of_text[text + 1], begin >= self.of_text[text]
+        # A span that is the shortest from its first sentence on is there already.
+        back[back] = end[begin[back]] != number[back] + 1
+        first = np.concatenate([number[onward], begin[back]])
+        end = np.concatenate([end[onward], number[back] + 1])
+        text = np.concatenate([text[onward], text[back]])
         hashes = self.words.hashes
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(FACTOR, len(hashes)), dtype=np.uint64)])
         a, b = self.first_word[first], self.first_word[end]
