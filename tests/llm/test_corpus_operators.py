@@ -195,6 +195,29 @@ def test_licences(docs, texts):
     assert sum(map(len, rows.values())) == 1
 
 
+def test_wrapped_licences(spark):
+    bsd = """/*
+ * Copyright (c) 2001 Example
+ *
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:
+ * 1. Redistributions of source code must retain the above copyright
+ *    notice, this list of conditions and the following disclaimer.
+ */
+int main() {}"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+import sys"""
+    plain = "\n".join(f"An ordinary line about the weather of day {i} and what it was like." for i in range(60))
+    several = "one line\nReleased under the MIT License.\nReleased under the MIT License.\nand more"
+    docs = spark.createDataFrame(list(enumerate([bsd, gpl, plain, several, plain + "\n" + gpl])), "doc_id bigint, text string")
+    found = {r.doc_id: [(x.line, x.family) for x in r.licences] for r in find_licences(docs).collect()}
+    assert found == {0: [(3, "bsd")], 1: [(0, "gpl")], 2: [], 3: [(1, "mit"), (2, "mit")], 4: [(60, "gpl")]}
+
+
 def test_perplexity(spark, docs, texts):
     rows = {r.doc_id: r for r in judge_by_perplexity(docs, docs.where("doc_id < 20")).collect()}
     assert rows[1].kept and rows[32].perplexity is None and not rows[32].kept
