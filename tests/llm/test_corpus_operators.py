@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from worklens.llm.decontaminate import mark_benchmark_passages
 from worklens.llm.licence_scan import find_licences
@@ -98,6 +99,18 @@ def test_quality_statistics(docs, texts):
         assert not (row.base_failed and row.kept)
 
 
+def test_quality_of_a_small_unusual_source(spark):
+    lot = random.Random(8)
+    word = lambda: "".join(lot.choices("abcdefgh", k=lot.randint(2, 8)))
+    prose = [" ".join(word() for _ in range(80)) + "." for _ in range(300)]
+    tables = [" | ".join(word() for _ in range(lot.randint(60, 90))) for _ in range(60)]
+    rows = [(t, "en", "prose") for t in prose + tables[:1]] + [(t, "en", "tables") for t in tables]
+    judged = judge_quality(spark.createDataFrame(rows, "text string, lang string, source string"))
+    kept = {(r.source, r.n_symbols > 0): r.share for r in judged.groupBy("source", "n_symbols").agg(
+        F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept == {("prose", False): 1, ("prose", True): 0, ("tables", True): 1}
+
+
 def test_near_copies(docs, texts):
     sets = {}
     for i, text in enumerate(texts):

@@ -2,8 +2,8 @@
 
 Fixed limits suit one kind of text. Here each measure's usual range is read off
 quantile sketches of every language and source; a document is dropped when it
-lies far outside. Sketches are merged, so a source with few documents is judged
-by its whole language.
+lies far outside. The range of a source is blended with that of its whole language,
+which counts less the more documents the source has.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ MARKS = np.isin(np.arange(256), list(b"!\"'()+,-./:;=?@[\\]^_`{}~0123456789"))
 STATISTICS = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
               "n_repeat_words bigint, n_upper bigint, n_marks bigint")
 MIN_WORDS = 50
-#: A group of fewer documents is judged by its language's sketches.
-MIN_GROUP = 200
+#: The documents of a source that count as much as its whole language: for the median, which
+#: few documents tell well, and for the distance from there to the upper quartile.
+MEDIAN_DOCS, DISTANCE_DOCS = 10, 200
 #: Per measure: how many times the distance from median to upper quartile a value
 #: may lie above the median, and what that distance counts as at least.
 LIMITS = {"symbol_share": (8.0, 0.005), "upper_share": (8.0, 0.02), "mark_share": (8.0, 0.01),
@@ -91,9 +92,11 @@ def learned_limits(measured: DataFrame, groups: tuple[str, str]) -> DataFrame:
 
     def limit(name: str) -> Column:
         reach, least = LIMITS[name]
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return middle + reach * F.greatest(upper - middle, F.lit(least))
+        own, general = ([F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75)]
+                        for sketch in (name, f"all_{name}"))
+        blend = lambda a, b, docs: (F.col("n") * a + docs * b) / (F.col("n") + docs)
+        distance = blend(own[1] - own[0], general[1] - general[0], DISTANCE_DOCS)
+        return blend(own[0], general[0], MEDIAN_DOCS) + reach * F.greatest(distance, F.lit(least))
 
     return both.select(F.col(language).alias("_language"), F.col(source).alias("_source"),
                        *[limit(m).alias(f"max_{m}") for m in LIMITS])
