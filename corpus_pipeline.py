@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all rows that the one before it
 kept. ``run`` writes what each stage returns and reads it again for the next.
+
+Ids may be null or repeated, so each row gets a key of its own in the first stage. It
+is written with the table, and the last stage drops it.
 """
 
 from __future__ import annotations
@@ -17,36 +20,52 @@ from worklens.llm.shards import pack_into_shards
 from worklens.llm.store import written
 
 
+KEY = "_row"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row; it is written, as it would differ if computed again."""
+    return docs if KEY in docs.columns else written(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
+
+
 def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``verdicts``."""
-    return docs.join(verdicts.select(F.col("doc_id").alias("_id")), F.col("doc_id") == F.col("_id"), "left_semi")
+    """The rows of ``docs`` whose key is in ``verdicts``."""
+    return docs.join(verdicts.select(F.col(KEY).alias("_key")), F.col(KEY) == F.col("_key"), "left_semi")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
-    return _only(docs, judge_quality(docs.select("doc_id", "text", "lang", "source")).where("kept"))
+    docs = _keyed(docs)
+    return _only(docs, judge_quality(docs.select(KEY, "text", "lang", "source")).where("kept"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    return _only(docs, group_near_copies(docs).where("doc_id = group_id"))
+    """The document with the smallest id of each group of near copies; one without an id only if none has one."""
+    docs = _keyed(docs)
+    groups = group_near_copies(docs, doc_id=KEY).select(F.col(KEY).alias("_key"), "group_id")
+    named = docs.select(KEY, "doc_id").join(groups, F.col(KEY) == F.col("_key"))
+    first = named.groupBy("group_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", KEY)).alias("first"))
+    return _only(docs, first.select(f"first.{KEY}"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the table ``benchmark``."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    docs = _keyed(docs)
     return mark_benchmark_passages(docs, benchmark).where("not contaminated").select(docs.columns)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn so that no source, language or topic outweighs the others."""
-    return _only(docs, mix_sources(docs).where("kept"))
+    docs = _keyed(docs)
+    return _only(docs, mix_sources(docs, row=KEY).where("kept"))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, each with its shard and its place there."""
-    places = pack_into_shards(docs).select(F.col("doc_id").alias("_id"), "shard", "slot")
-    return docs.join(places, F.col("doc_id") == F.col("_id")).drop("_id")
+    docs = _keyed(docs)
+    places = pack_into_shards(docs, doc_id=KEY).select(F.col(KEY).alias("_key"), "shard", "slot")
+    return docs.join(places, F.col(KEY) == F.col("_key")).drop("_key", KEY)
 
 
 STAGES = [

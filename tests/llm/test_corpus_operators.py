@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from worklens.llm.decontaminate import mark_benchmark_passages
 from worklens.llm.licence_scan import find_licences
 from worklens.llm.mixing import mix_sources
@@ -248,6 +249,27 @@ def test_perplexity_knows_words(spark):
     assert not kept[60] and sum(kept.values()) >= 55
 
 
+def test_pipeline_with_null_and_repeated_ids(spark, tmp_path):
+    lot = random.Random(4)
+    text = lambda: " ".join("".join(lot.choices("abcdefgh", k=lot.randint(3, 7))) for _ in range(80))
+    leaked = text()
+    rows = [(i, text()) for i in range(20)] + [(None, text()) for _ in range(20)] + [(7, text()) for _ in range(5)]
+    rows += [(50, leaked), (None, leaked)] + [(30, rows[3][1])] * 2 + [(31, rows[25][1])] + [rows[0]] * 3
+    docs = spark.createDataFrame([(*r, "en", "web") for r in rows], "doc_id bigint, text string, lang string, source string")
+    spark.createDataFrame([(1, leaked)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    after = lambda stage, table: Counter((r.doc_id, r.text) for r in stage(spark, table, str(tmp_path)).collect())
+
+    assert after(corpus_pipeline.keep_good_texts, docs) == Counter(rows)
+    single = Counter(rows[:20] + rows[20:25] + rows[26:45] + [rows[45], (31, rows[25][1])])
+    assert after(corpus_pipeline.keep_one_copy, docs) == single
+    assert after(corpus_pipeline.drop_benchmark_passages, docs) == Counter(r for r in rows if r[1] != leaked)
+    balanced = after(corpus_pipeline.balance_sources, docs)
+    assert any(i is None for i, _ in balanced) and all(n == Counter(rows)[r] for r, n in balanced.items())
+    placed = corpus_pipeline.assign_shards(spark, docs, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r.text) for r in placed) == Counter(rows)
+    assert len({(r.shard, r.slot) for r in placed}) == len(rows)
+
+
 @pytest.mark.parametrize("operator", [
     repeated_lines, group_near_copies, pack_into_shards, find_secrets, drop_repeated_passages, judge_quality,
     find_licences, mix_sources, lambda d: judge_by_perplexity(d, d), lambda d: mark_benchmark_passages(d, d, item="doc_id")])

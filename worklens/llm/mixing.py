@@ -75,17 +75,18 @@ def rake(cells: DataFrame, margins: list[str], targets: dict[str, dict[str | Non
 
 def mix_sources(docs: DataFrame, *, targets: dict[str, dict[str | None, float]] | None = None,
                 doc_id: str = "doc_id", text: str = "text", source: str = "source", language: str = "lang",
-                topic: Column | None = None) -> DataFrame:
+                topic: Column | None = None, row: str | None = None) -> DataFrame:
     """(``doc_id``, source, language, topic, tokens, probability, kept) for every row of ``docs``.
 
     ``tokens`` counts what white space separates. ``targets`` maps ``source``,
     ``language`` and ``topic`` to shares of tokens; see ``rake`` for margins left
     out. Null is a value of its own. A row is drawn by a hash of its id and text,
     so a repeated row shares the fate of its copies and a second run draws the
-    same. Null and empty texts have no tokens and go with their cell.
+    same. Null and empty texts have no tokens and go with their cell. ``row`` names
+    a column to return as well, such as a key of the rows.
     """
     rows = written(docs.select(
-        F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"),
+        F.col(doc_id).alias("doc_id"), *([F.col(row).alias("row")] if row else []), F.col(source).cast("string").alias("source"),
         F.col(language).cast("string").alias("language"),
         (keyword_topic(text) if topic is None else topic).alias("topic"),
         F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("bigint").alias("tokens"),
@@ -95,7 +96,7 @@ def mix_sources(docs: DataFrame, *, targets: dict[str, dict[str | None, float]]
     cells = cells.select(*[F.col(m).alias(f"_{m}") for m in margins], "probability")
     same = reduce(Column.__and__, [F.col(m).eqNullSafe(F.col(f"_{m}")) for m in margins])
     return rows.join(cells, same, "left").select(
-        F.col("doc_id").alias(doc_id), *margins, "tokens", "probability", (F.col("lot") < F.col("probability")).alias("kept"))
+        F.col("doc_id").alias(doc_id), *([F.col("row").alias(row)] if row else []), *margins, "tokens", "probability", (F.col("lot") < F.col("probability")).alias("kept"))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
