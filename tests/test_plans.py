@@ -59,3 +59,7 @@ def test_no_cross_or_nested_loop_joins(spark, tables_dir, job):
     text = plan_text(job(spark, tables_dir))
     for marker in ("CartesianProduct", "BroadcastNestedLoopJoin"):
         assert marker not in text
+
+
+def test_share_of_projects_needs_no_window(spark, tables_dir):
+    assert "Window" not in plan_text(profiles.frequent_projects(spark, tables_dir))

@@ -8,7 +8,7 @@ project holding a third of all rows costs no more memory than a small one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,9 +62,9 @@ def frequent_projects(df: DataFrame, support: float = 0.02) -> DataFrame:
 
     One pass over the rows: per-project counts are reduced map-side, so
     only (project, partial count) pairs are shuffled; the total is the sum
-    of the per-project counts, taken over that small result.
+    of the per-project counts, a single value that each of them is divided by.
     """
     counts = df.groupBy("projectid").agg(F.count(F.lit(1)).alias("_n"))
-    total = F.sum("_n").over(Window.partitionBy())
+    total = counts.agg(F.sum("_n")).scalar()
     shares = counts.select("projectid", (F.col("_n") / total).alias("row_share"))
     return shares.where(F.col("row_share") >= F.lit(support))
