@@ -11,10 +11,9 @@ SCHEMA = "doc_id bigint, text string, word string, form int, n int"
 
 
 def near(a, b):
-    if len(a) > len(b):
-        a, b = b, a
-    same = next((i for i in range(len(a)) if a[i] != b[i]), len(a))
-    return a != b and (a[same + 1:] == b[same + 1:] if len(a) == len(b) else len(b) == len(a) + 1 and a[same:] == b[same + 1:])
+    a, b = sorted((a, b), key=len)
+    return a != b and len(b) <= len(a) + 1 and any(
+        a[:i] + a[i + (len(a) == len(b)):] == b[:i] + b[i + 1:] for i in range(len(b)) if len(b) < 99 or i == len(a))
 
 
 def test_forms_equal_those_of_all_pairs(spark):

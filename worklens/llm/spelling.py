@@ -3,7 +3,7 @@
 Letters are reduced to a few symbols. Each word generates all reduced words within one
 edit of its own reduced form. Those meet the reduced vocabulary in a join, and the pairs
 found are verified on the original words. Few symbols keep the neighbourhood small; it has
-about eleven forms for each letter, where an alphabet of 26 letters would give over fifty.
+about fifteen forms for each letter, where an alphabet of 26 letters would give over fifty.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from string import ascii_uppercase
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ LOWER_CASE = {ord(x): x.lower() for x in ascii_uppercase}
 LEAST_LETTERS, LEAST_COUNT = 5, 3
 #: A word is a variant of one that occurs at least so many times as often.
 TIMES = 2
-SYMBOLS = 6
+SYMBOLS = 8
 #: One occurrence in so many, by its checksum, loses a letter.
 TYPO_EVERY = 97
 #: Different words whose counts a task holds at once.
@@ -80,13 +81,15 @@ def word_counts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 class Reduced:
-    """The reduced forms of a column of words as polynomials of their symbols, modulo 2 ** 64."""
+    """The reduced forms of words that are not empty, as polynomials of their symbols, modulo 2 ** 64."""
 
     def __init__(self, words: list[str]):
         length = np.array([len(w) for w in words], np.int64)
         self.first = np.concatenate([[0], np.cumsum(length)])
         letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         self.symbol = letters % SYMBOLS
+        bits = np.uint64(1) << (letters % 64).astype(np.uint64)
+        self.letters = np.bitwise_or.reduceat(bits, self.first[:-1]) if len(words) else np.zeros(0, np.uint64)
         self.owner = np.repeat(np.arange(len(words)), length)
         self.place = np.arange(len(letters)) - self.first[self.owner]
         power = np.full(length.max(initial=0) + 1, _FACTOR, np.uint64)
@@ -117,26 +120,43 @@ class Reduced:
                 yield owner[other], (before + value * power + (whole - before) * np.uint64(_FACTOR))[other]
 
 
+def one_edit_apart(a: str, b: str) -> bool:
+    """Whether one letter put in, left out or replaced turns ``a`` into ``b``."""
+    if len(a) > len(b):
+        a, b = b, a
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    if len(a) == len(b):
+        return a != b and a[same + 1:] == b[same + 1:]
+    return len(b) == len(a) + 1 and a[same:] == b[same + 1:]
+
+
 def _generate(words: DataFrame, near: bool) -> DataFrame:
-    """(form, word): each word with its reduced form, or with all forms ``near`` it."""
+    """(form, id, letters): each word with its reduced form, or with all forms ``near`` it, and the set of its letters as bits."""
     def run(batches):
         for batch in batches:
-            word = batch.column(0)
-            reduced = Reduced(word.to_pylist())
+            ids = batch.column(0).to_numpy()
+            reduced = Reduced(batch.column(1).to_pylist())
             own = np.arange(len(batch)), reduced.form
             for owner, form in reduced.neighbours() if near else [own]:
-                yield pa.RecordBatch.from_arrays([pa.array(form.view(np.int64)), word.take(pa.array(owner))], names=["form", "word"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(form.view(np.int64)), pa.array(ids[owner]), pa.array(reduced.letters[owner].view(np.int64))],
+                    names=["form", "id", "letters"])
 
     # A small table of words makes a large one of forms, so it is dealt to as many tasks as a shuffle has.
     tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return words.select("word").repartition(tasks, "word").mapInArrow(run, "form bigint, word string")
+    return words.select("id", "word").repartition(tasks, "id").mapInArrow(run, "form bigint, id bigint, letters bigint")
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """(word, other) for all words of column ``word`` that differ by one letter put in, left out or replaced."""
+    """(word, other, other_n) for all of ``words`` (id, word, n) that differ by one letter put in, left out or replaced."""
+    verified = F.pandas_udf(lambda a, b: pd.Series([one_edit_apart(x, y) for x, y in zip(a, b)], dtype=bool), "boolean")
     near = _generate(words, True)
-    vocabulary = _generate(words, False).select("form", F.col("word").alias("other"))
-    return near.join(vocabulary, (near["form"] == vocabulary["form"]) & (F.levenshtein("word", "other", 1) == 1)).select("word", "other")
+    vocabulary = _generate(words, False).select("form", F.col("id").alias("other_id"), F.col("letters").alias("other_letters"))
+    changed = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters")))
+    pairs = near.join(vocabulary, (near["form"] == vocabulary["form"]) & (changed <= 2) & (F.col("id") != F.col("other_id")))
+    others = words.select(F.col("id").alias("other_id"), F.col("word").alias("other"), F.col("n").alias("other_n"))
+    return (pairs.select("id", "other_id").join(words.select("id", "word"), "id").join(others, "other_id")
+            .where(verified("word", "other")).select("word", "other", "other_n"))
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -167,10 +187,9 @@ def group_spellings(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     counts as an empty one, and repeated rows count each time. Texts and words may have any
     length; a table without words gives an empty result.
     """
-    words = written(word_counts(docs, doc_id, text), "words")
+    words = written(word_counts(docs, doc_id, text).withColumn("id", F.monotonically_increasing_id()), "words")
     best = F.min(F.struct((-F.col("other_n")).alias("minus_n"), F.col("other").alias("form")))
-    near = near_words(words).join(words.select(F.col("word").alias("other"), F.col("n").alias("other_n")), "other")
-    near = near.groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
+    near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     form_n = -F.col("best.minus_n")
     often = form_n >= TIMES * F.col("n")
     named = written(words.join(near, "word", "left").select(
