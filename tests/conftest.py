@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from worklens.session import DEFAULT_CONF
 
 WORK_TABLES = ["workitem", "workitem_batch", "workitem_summary", "workitem_raw", "manager",
-               "employee_output", "manager_rank", "rank_grade"]
+               "employee_output", "manager_rank", "rank_grade", "workitem_effort"]
 
 
 @pytest.fixture(scope="session")

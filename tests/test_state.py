@@ -83,33 +83,3 @@ def test_jobs_can_read_a_stored_current_state(spark, tables_dir, tmp_path):
     with contextlib.redirect_stdout(buffer):
         stored.explain()
     assert "ReadSchema: struct<projectid:string,story_point:double,hours:double," in buffer.getvalue()
-
-
-@pytest.mark.parametrize("job,sql", [
-    ("status_transitions", S.STATUS_TRANSITION_COUNTS_SQL),
-    ("stage_dwell", S.STAGE_DWELL_HOURS_SQL),
-    ("reopened_items", S.REOPENED_ITEMS_SQL),
-])
-def test_hot_id_path_gives_the_same_history(spark, tables_dir, job, sql):
-    from worklens.operators import versions
-    rows = S.workitems(spark, tables_dir)
-    got = getattr(versions, job)(rows, hot_group_rows=0).collect()
-    assert_same_rows(got, duckdb_rows(tables_dir, sql))
-
-
-def test_hot_id_is_split_across_tasks(spark):
-    from datetime import datetime, timedelta, timezone
-    from worklens.operators import versions
-    # Made-up history: one id with 3,000 distinct versions, a few ordinary ids.
-    start = datetime(2023, 6, 1, tzinfo=timezone.utc)
-    hot = [("hot", start + timedelta(minutes=i), ["To-Do", "Done", "Review"][i % 3])
-           for i in range(3000)]
-    cold = [(f"c{i}", start + timedelta(days=j), s) for i in range(5)
-            for j, s in enumerate(["To-Do", "Done"])]
-    df = spark.createDataFrame(hot + cold, "id string, updateddate timestamp, status string")
-    by_range = {(r.from_status, r.to_status): r.transition_count for r in
-                versions.status_transitions(df, hot_group_rows=100).collect()}
-    by_window = {(r.from_status, r.to_status): r.transition_count for r in
-                 versions.status_transitions(df).collect()}
-    assert by_range == by_window
-    assert sum(by_range.values()) == 2999 + 5

@@ -15,13 +15,9 @@ from pyspark.sql import types as T
 
 from worklens.functions.rows import (distinct_rows, map_columns, restore_maps,
                                      version_order_key, with_comparable_maps)
+from worklens.operators.history import chained
 from worklens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from worklens.operators.kpis import is_open
-from worklens.sources.sinks import materialize
-
-# Largest number of versions of one id that the history jobs pair inside a
-# single task (a window per id); a hotter id takes the range-partitioned path.
-HOT_GROUP_ROWS = 1_000_000
 
 
 def latest_per_id(df: DataFrame, key: str = "id", time_column: str = "updateddate") -> DataFrame:
@@ -101,14 +97,13 @@ def duplicate_audit(df: DataFrame, key: str = "id", time_column: str = "updatedd
 
 
 def status_transitions(df: DataFrame, key: str = "id", time_column: str = "updateddate",
-                       status_column: str = "status",
-                       hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                       status_column: str = "status") -> DataFrame:
     """Counts of (from_status, to_status) between consecutive distinct versions of an id.
 
     Exact repeats collapse first (map-side), rows without ``time_column`` are
     left out, and versions are ordered as :func:`latest_per_id` orders them.
     """
-    pairs = consecutive_versions(df, [status_column], key, time_column, hot_group_rows)
+    pairs = consecutive_versions(df, [status_column], key, time_column)
     return (pairs.groupBy(F.col(f"prev.{status_column}").alias("from_status"),
                           F.col(status_column).alias("to_status"))
             .agg(F.count(F.lit(1)).alias("transition_count")))
@@ -181,82 +176,28 @@ def daily_open_points(df: DataFrame, max_day) -> DataFrame:
         F.col("points").cast("double").alias("open_story_points"))
 
 
-def _pairs_by_window(versions: DataFrame, key: str, order: Column, carried: list[str]) -> DataFrame:
-    prev = F.lag(F.struct(*[F.col(c) for c in carried])).over(
-        Window.partitionBy(key).orderBy(order))
-    return (versions.select(key, *carried, prev.alias("prev"))
-            .where(F.col("prev").isNotNull()))
-
-
-def _pairs_by_range(versions: DataFrame, key: str, order: Column, carried: list[str]) -> DataFrame:
-    """Consecutive versions without grouping an id into one task.
-
-    Rows are range-partitioned and sorted by (id, version order), so a hot
-    id spreads over many tasks; each row gets its global position (its
-    place in its partition plus the row counts of the partitions before it,
-    one small number per partition), and every row is joined to the row one
-    position earlier. The sorted, numbered rows are written once so that
-    every later step sees the same partitioning.
-    """
-    spark = versions.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    cols = [key, *[c for c in carried if c != key]]
-    ranged = (versions.select(*cols, order.alias("_o"))
-              .repartitionByRange(parts, F.col(key), F.col("_o"))
-              .sortWithinPartitions(key, "_o"))
-    numbered = materialize(ranged.select(
-        *cols, F.spark_partition_id().alias("_p"),
-        F.monotonically_increasing_id().alias("_m")), "version_pairs")
-    sizes = sorted((r["_p"], r["n"]) for r in
-                   numbered.groupBy("_p").agg(F.count(F.lit(1)).alias("n")).collect())
-    starts, total = [], 0
-    for part, n in sizes:
-        starts.append((part, total))
-        total += n
-    offsets = spark.createDataFrame(starts, "_p int, _start long")
-    local = F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33)
-    indexed = (numbered.join(F.broadcast(offsets), "_p")
-               .select(*cols, (F.col("_start") + local).alias("_i")))
-    earlier = indexed.select((F.col("_i") + 1).alias("_i"), F.col(key).alias("_pk"),
-                             F.struct(*[F.col(c) for c in carried]).alias("prev"))
-    return (indexed.join(earlier, "_i").where(F.col(key) == F.col("_pk"))
-            .select(key, *[c for c in carried if c != key], "prev"))
-
-
 def consecutive_versions(df: DataFrame, carried: list[str], key: str = "id",
-                         time_column: str = "updateddate",
-                         hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                         time_column: str = "updateddate") -> DataFrame:
     """Each distinct version with a time, next to the version just before it.
 
     Output: ``key``, the ``carried`` columns of the later version and
     ``prev`` (a struct of the earlier version's ``carried`` columns); the
     first version of an id has no row. Exact repeats collapse first
-    (map-side) and versions are ordered as :func:`latest_per_id` orders
-    them. When no id has more than ``hot_group_rows`` stored rows, versions
-    are paired with a window per id; otherwise the range-partitioned path is
-    taken so that no task holds a hot id's whole history.
+    (map-side); see :func:`worklens.operators.history.chained` for hot ids.
     """
-    # Stored rows per id bound its distinct versions from above; counting them
-    # reads only the key column.
-    biggest = (df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-               .agg(F.max("n")).first()[0])
     versions = distinct_rows(df.where(F.col(time_column).isNotNull()))
-    order = version_order_key(versions, time_column)
-    if biggest is None or biggest <= hot_group_rows:
-        return _pairs_by_window(versions, key, order, carried)
-    return _pairs_by_range(versions, key, order, carried)
+    return (chained(versions, carried, key, time_column).where(F.col("prev").isNotNull())
+            .select(key, *[c for c in carried if c != key], "prev"))
 
 
-def stage_dwell(df: DataFrame, key: str = "id", time_column: str = "updateddate",
-                hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def stage_dwell(df: DataFrame, key: str = "id", time_column: str = "updateddate") -> DataFrame:
     """Hours items spend in each stage, per project and stage.
 
     Every distinct version holds its stage from its own time until the next
     version of the same id; the latest version of an id is still running
     and is not counted. Stage and project are those of the holding version.
     """
-    pairs = consecutive_versions(df, ["projectid", "stage", time_column], key, time_column,
-                                 hot_group_rows)
+    pairs = consecutive_versions(df, ["projectid", "stage", time_column], key, time_column)
     hours = ((F.unix_micros(time_column) - F.unix_micros(f"prev.{time_column}"))
              / F.lit(3_600_000_000.0))
     return (pairs.groupBy(F.col("prev.projectid").alias("projectid"),
@@ -268,9 +209,9 @@ def stage_dwell(df: DataFrame, key: str = "id", time_column: str = "updateddate"
 
 
 def reopened_items(df: DataFrame, key: str = "id", time_column: str = "updateddate",
-                   done_stage: str = "Done", hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                   done_stage: str = "Done") -> DataFrame:
     """Items whose consecutive versions go from exactly ``done_stage`` back to an open stage."""
-    pairs = consecutive_versions(df, ["stage", time_column], key, time_column, hot_group_rows)
+    pairs = consecutive_versions(df, ["stage", time_column], key, time_column)
     reopen = (F.col("prev.stage") == F.lit(done_stage)) & is_open(F.col("stage"))
     return (pairs.where(F.coalesce(reopen, F.lit(False))).groupBy(key)
             .agg(F.count(F.lit(1)).alias("reopen_count"),
