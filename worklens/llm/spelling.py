@@ -2,8 +2,9 @@
 
 Letters are reduced to a few symbols. Each word generates all reduced words within one
 edit of its own reduced form. Those meet the reduced vocabulary in a join, and the pairs
-found are verified on the original words. Few symbols keep the neighbourhood small; it has
-about fifteen forms for each letter, where an alphabet of 26 letters would give over fifty.
+found are verified on the original words. Few symbols keep the neighbourhood small: five forms
+for each letter instead of 26. Forms with a letter
+more are left to the other word of a pair, which generates this one's form by leaving it out.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ LOWER_CASE = {ord(x): x.lower() for x in ascii_uppercase}
 LEAST_LETTERS, LEAST_COUNT = 5, 3
 #: A word is a variant of one that occurs at least so many times as often.
 TIMES = 2
-SYMBOLS = 8
+SYMBOLS = 5
 #: One occurrence in so many, by its checksum, loses a letter.
 TYPO_EVERY = 97
 #: Different words whose counts a task holds at once.
@@ -100,24 +101,20 @@ class Reduced:
         self.form = total[self.first[1:]] - total[self.first[:-1]]
 
     def neighbours(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(word, form) for each form within one edit of a word's own, each once per word, in several pieces."""
-        every = np.arange(len(self.form))
-        yield every, self.form
+        """(word, form) for each form within one edit of a word's own that isn't longer, once per word, in several pieces."""
+        yield np.arange(len(self.form)), self.form
         size = np.diff(self.first)
-        for symbol in _VALUES:
-            yield every, self.form + symbol * self.power[size]
         for begin in range(0, len(self.symbol), CHUNK):
             at = slice(begin, begin + CHUNK)
             owner, symbol, power, before = self.owner[at], self.symbol[at], self.power[self.place[at]], self.before[at]
             whole, own = self.form[owner], _VALUES[symbol] * power
-            # Of a run of equal symbols only the last is dropped, and none is put before its equal: the forms would repeat.
+            # Of a run of equal symbols only the last is dropped, as the forms would repeat.
             after = np.append(self.symbol[1:], SYMBOLS)[at]
             last = (after != symbol) | (self.place[at] == size[owner] - 1)
             yield owner[last], (before + (whole - before - own) * _INVERSE)[last]
             for number, value in enumerate(_VALUES):
                 other = symbol != number
                 yield owner[other], (whole - own + value * power)[other]
-                yield owner[other], (before + value * power + (whole - before) * np.uint64(_FACTOR))[other]
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -155,8 +152,11 @@ def near_words(words: DataFrame) -> DataFrame:
     changed = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters")))
     pairs = near.join(vocabulary, (near["form"] == vocabulary["form"]) & (changed <= 2) & (F.col("id") != F.col("other_id")))
     others = words.select(F.col("id").alias("other_id"), F.col("word").alias("other"), F.col("n").alias("other_n"))
-    return (pairs.select("id", "other_id").join(words.select("id", "word"), "id").join(others, "other_id")
-            .where(verified("word", "other")).select("word", "other", "other_n"))
+    named = words.select("id", "word", "n")
+    found = written(pairs.select("id", "other_id").join(named, "id").join(others, "other_id").where(verified("word", "other")), "near")
+    shorter = found.where(F.length("other") < F.length("word")).select(
+        F.col("other").alias("word"), F.col("word").alias("other"), F.col("n").alias("other_n"))
+    return found.select("word", "other", "other_n").unionByName(shorter)
 
 
 def _roots(forms: DataFrame) -> DataFrame:
