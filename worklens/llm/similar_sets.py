@@ -23,6 +23,8 @@ BITMAP = [f"bits{i}" for i in range(8)]
 SET_SCHEMA = "size int, elements binary, " + ", ".join(f"{b} bigint" for b in BITMAP)
 #: Comparisons with one and the same set that go into one task.
 COMPARISONS_PER_COPY = 500
+#: So many of a set's buckets tell whether two sets met in an earlier one.
+EARLY_BUCKETS = 16
 #: Sets whose sizes differ by no more than this factor fall into the same or the next size step.
 SIZE_STEP = 1.02
 
@@ -102,7 +104,8 @@ def _left_over_pairs(members: DataFrame, classes: DataFrame, sets: DataFrame, pe
     known = own.join(_shared_elements(own), ["id", "name"]).where(100 * F.col("shared") >= percent * F.col("size"))
     # No similar set is larger than this.
     largest = F.floor(F.col("shared") * (100 + percent) / percent + 1e-9) - F.col("size")
-    known = written(known.select("id", "size", "shared", largest.alias("largest"), *BITMAP), "known")
+    early = several.groupBy("id").agg(F.slice(F.array_sort(F.collect_set("bucket")), 1, EARLY_BUCKETS).alias("early"))
+    known = written(known.join(early, "id").select("id", "size", "shared", largest.alias("largest"), "early", *BITMAP), "known")
     several = several.select("id", "bucket", "class").join(known, "id")
 
     def step(size: Column) -> Column:
@@ -122,13 +125,15 @@ def _left_over_pairs(members: DataFrame, classes: DataFrame, sets: DataFrame, pe
     larger = (larger.join(main, cell)
               .withColumn("side", F.explode(F.when(other, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(1))))))
     key = [*cell, "side"]
-    a = larger.select(*key, *[F.col(c).alias(f"a_{c}") for c in ("id", "class", "size", "shared", *BITMAP)])
-    b = smaller.select(*key, *[F.col(c).alias(f"b_{c}") for c in ("id", "class", "size", "shared", *BITMAP)])
+    a = larger.select(*key, *[F.col(c).alias(f"a_{c}") for c in ("id", "class", "size", "shared", "early", *BITMAP)])
+    b = smaller.select(*key, *[F.col(c).alias(f"b_{c}") for c in ("id", "class", "size", "shared", "early", *BITMAP)])
     overlap = F.least("a_shared", "b_shared", F.col("a_size") - _missing("a_", "b_"), F.col("b_size") - _missing("b_", "a_"))
     possible = 100 * overlap >= percent * (F.col("a_size") + F.col("b_size") - overlap)
     in_order = (F.col("a_size") > F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a_id") > F.col("b_id")))
+    # Pairs that share several buckets count in the first of them.
+    met = F.coalesce(F.array_min(F.array_intersect("a_early", "b_early")), a["bucket"]) < a["bucket"]
     same = reduce(Column.__and__, [a[k] == b[k] for k in key])
-    return (a.join(b, same & (F.col("a_class") != F.col("b_class")) & in_order & possible)
+    return (a.join(b, same & (F.col("a_class") != F.col("b_class")) & in_order & possible & ~met)
             .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct())
 
 
