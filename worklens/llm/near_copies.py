@@ -10,30 +10,23 @@ whole band of coordinates are compared exactly.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.llm.components import connected_classes
+from worklens.llm.similar_sets import SET_SCHEMA, set_columns, similar_links
 from worklens.llm.store import written
 from worklens.llm.words import Texts, Words, find_words, mix, text_hashes, windows, with_text_columns
 
 SHINGLE_WORDS = 5
-SIMILARITY = 0.8
+#: Two documents are linked from this similarity on, in percent.
+SIMILAR_PERCENT = 80
 #: A pair at a similarity of 0.8 shares at least one band with a probability of 0.9999.
 BANDS, BAND_SIZE = 25, 5
-#: Two bits of each coordinate, packed into four numbers, tell similar pairs roughly.
-#: At a similarity of 0.8 more than 30 of 125 differ in one pair of 400, at 0.6 in 9 of 10.
-SKETCH = ["s0", "s1", "s2", "s3"]
-MOST_DIFFERENT = 30
-#: Comparisons with one and the same document that go into one task.
-COMPARISONS_PER_COPY = 500
-#: Factor by which the members to compare with grow from round to round.
-TURNS = 8
+#: Copies of a table row that many equal documents look up.
+COPIES = 16
 
 
 def weighted_shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -118,153 +111,43 @@ def _sign(texts: Texts) -> list[pa.Array]:
     lists = pa.ListArray.from_arrays(
         pa.array(np.concatenate([[0], np.cumsum(some * BANDS)]), pa.int32()),
         pa.array(bands[some].reshape(-1).view(np.int64)))
-    bits = np.zeros((len(signature), 32 * len(SKETCH)), np.uint64)
-    bits[:, :signature.shape[1]] = signature & np.uint64(3)
-    packed = (bits.reshape(len(signature), len(SKETCH), 32) << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
-    numbers = [text_hashes(words, 2), text_hashes(words, 3), *packed.T]
-    return [pa.array(np.ascontiguousarray(x).view(np.int64)) for x in numbers] + [lists]
+    return [*[pa.array(text_hashes(words, seed).view(np.int64)) for seed in (2, 3)], lists]
 
 
-def _elements(texts: Texts) -> list[pa.Array]:
+def _sets(texts: Texts) -> list[pa.Array]:
     elements, first = weighted_shingles(find_words(texts))
-    return [pa.array([np.unique(elements[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())]
-
-
-def _alike(a: str, b: str) -> Column:
-    """Whether the sketches in the columns of prefix ``a`` and ``b`` differ in few coordinates."""
-    def different(s: str) -> Column:
-        x = F.col(f"{a}{s}").bitwiseXOR(F.col(f"{b}{s}"))
-        return F.bit_count(x.bitwiseOR(F.shiftright(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
-    return reduce(Column.__add__, [different(s) for s in SKETCH]) <= MOST_DIFFERENT
-
-
-def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
-    def similar(a: bytes, b: bytes) -> bool:
-        x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-        if min(len(x), len(y)) < SIMILARITY * max(len(x), len(y)):
-            return False
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        return both >= SIMILARITY * (len(x) + len(y) - both)
-    return pd.Series([similar(a, b) for a, b in zip(left, right)], dtype=bool)
-
-
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar.
-
-    Many documents may be compared with the same ``a``. Its set is copied once
-    for every ``COMPARISONS_PER_COPY`` of them, and each copy serves its share.
-    """
-    similar = F.pandas_udf(_similar, "boolean")
-    copies = pairs.groupBy("a").agg(F.ceil(F.count("*") / COMPARISONS_PER_COPY).cast("int").alias("copies"))
-    left = (sets.join(copies, F.col("id") == F.col("a"))
-            .select("a", F.col("elements").alias("a_set"), F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"),
-                    "copies"))
-    dealt = pairs.join(copies, "a").select("a", "b", F.pmod(F.hash("b"), "copies").alias("copy"))
-    dealt = dealt.join(sets, F.col("b") == F.col("id")).select("a", "b", "copy", F.col("elements").alias("b_set"))
-    return dealt.join(left, ["a", "copy"]).where(similar("a_set", "b_set")).select("a", "b")
-
-
-def _common_elements(sets: DataFrame) -> DataFrame:
-    """(id, total, common): the size of each set and how many of its elements other sets have too."""
-    def run(batches):
-        for batch in batches:
-            for begin in range(0, len(batch), 256):
-                ids, elements = (batch.slice(begin, 256).column(name) for name in ("id", "elements"))
-                found = [np.frombuffer(x, np.int64) for x in elements.to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(ids.to_numpy(), [len(x) for x in found])), pa.array(np.concatenate(found))], names=["id", "element"])
-
-    elements = sets.select("id", "elements").mapInArrow(run, "id bigint, element bigint")
-    alone = (elements.groupBy("element").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
-             .groupBy("id").agg(F.count("*").alias("alone")))
-    total = (F.octet_length("elements") / 8).cast("int")
-    return sets.select("id", total.alias("total")).join(alone, "id", "left").select(
-        "id", "total", (F.col("total") - F.coalesce("alone", F.lit(0))).cast("int").alias("common"))
-
-
-def _similar_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all similar documents which share a bucket.
-
-    At first each bucket's members are compared with one of them, the one that
-    shares buckets with most documents, as the original of many copies does. That
-    joins nearly all into one class. Buckets that still hold several classes get
-    more and more members to compare with, until all had their turn; documents
-    already in the same class are not compared again, nor are those that have too many
-    elements of their own to be similar. So no link is lost, and the number of
-    comparisons follows what is left over, not the square of a group.
-    """
-    center = (members.groupBy("bucket").agg(F.max(F.struct("shared", "id", *SKETCH)).alias("center"))
-              .select("bucket", F.col("center.id").alias("a"), *[F.col(f"center.{x}").alias(f"a_{x}") for x in SKETCH]))
-    pairs = (members.join(center, (members["bucket"] == center["bucket"]) & (F.col("id") != F.col("a")) & _alike("", "a_"))
-             .select("a", F.col("id").alias("b")))
-    links = written(_compare(written(pairs.distinct(), "pairs"), sets), "links")
-    classes = connected_classes(links)
-    turn = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) * F.col("size") / (1 << 20)
-    members = members.select("bucket", "id", "size", *SKETCH, turn.alias("turn"))
-    common = written(_common_elements(sets), "common")
-    members = members.join(common.where(F.col("common") >= SIMILARITY * F.col("total")), "id")
-    overlap = F.least("common", "a_common")
-    possible = overlap >= SIMILARITY * (F.col("total") + F.col("a_total") - overlap)
-    done, reach = 0, TURNS
-    while True:
-        several = (members.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id")))
-        mixed = several.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
-        members = written(several.join(mixed, "bucket", "left_semi"), "members")
-        largest = members.agg(F.max("size")).first()[0]
-        if largest is None:
-            return links
-        now = members.where((F.col("turn") >= done) & (F.col("turn") < reach)).select(
-            "bucket", F.col("id").alias("a"), F.col("class").alias("a_class"), *[F.col(x).alias(f"a_{x}") for x in (*SKETCH, "total", "common")])
-        pairs = (members.where(F.col("turn") >= done).join(
-            now, (members["bucket"] == now["bucket"]) & (F.col("class") != F.col("a_class"))
-            & possible & _alike("", "a_") & ((F.col("turn") >= reach) | (F.col("id") > F.col("a")))).select("a", F.col("id").alias("b")).distinct())
-        new = written(_compare(written(pairs, "pairs"), sets), "links")
-        links = links.unionByName(new)
-        if reach >= largest:
-            return links
-        tied = classes.select(F.col("id").alias("a"), F.col("class").alias("b"))
-        classes = connected_classes(tied.unionByName(new))
-        members = members.drop("class")
-        done, reach = reach, reach * TURNS
+    of_text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    return set_columns(elements[np.lexsort((elements, of_text))], first)
 
 
 def group_near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``doc_id``, ``group_id``, ``n_links``) for every row of ``docs``.
+    """(``doc_id``, ``group_id``) for every row of ``docs``.
 
     Documents whose five-word shingles have a weighted Jaccard similarity of 0.8
     or more are linked; linked documents share ``group_id``, the smallest id of
-    the group. ``n_links`` counts the links found between a text and other texts;
-    equal texts count as one. Words are compared in lower case, without
+    the group, whose document stands for all. Words are compared in lower case, without
     punctuation. Null texts and texts without words form groups of their own.
     ``doc_id`` holds integers; rows that share an id are one document. Rows
     without an id are returned with null ``group_id`` and are compared with none.
+    Texts may have any length; an empty table gives an empty result.
     """
     rows = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
-    signed = written(with_text_columns(rows, "text", "h1 bigint, h2 bigint, " + "".join(f"{s} bigint, " for s in SKETCH) + "bands array<bigint>", _sign)
-                     .drop("text"), "signatures")
-    known = signed.where("id is not null")
-    # One document stands for all with the same words.
-    texts = known.where(F.size("bands") > 0).groupBy("h1", "h2").agg(F.min("id").alias("text_id"))
-    same = known.join(texts, ["h1", "h2"]).select("id", "text_id")
-    buckets = (known.join(texts.select(F.col("text_id").alias("id"), "h1", "h2"), ["id", "h1", "h2"])
-               .select("id", *SKETCH, F.explode("bands").alias("bucket")).dropDuplicates(["id", "bucket"]))
-    large = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = written(buckets.join(large, "bucket"), "members")
-    central = members.groupBy("id").agg(F.sum("size").alias("shared"))
-    members = written(members.join(central, "id"), "members")
-    sets = written(with_text_columns(rows.join(central, "id", "left_semi"), "text", "elements binary", _elements)
-                   .select("id", "elements").dropDuplicates(["id"]), "sets")
-    links = _similar_pairs(members, sets)
-    # Rows with one id but several texts tie those texts together.
-    ties = same.where("id != text_id").select(F.col("text_id").alias("a"), F.col("id").alias("b"))
-    classes = connected_classes(links.unionByName(ties))
-    degree = (links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-              .distinct().groupBy(F.col("a").alias("text_id")).agg(F.count("*").alias("n_links")))
-    named = (same.groupBy("id").agg(F.min("text_id").alias("text_id")).join(degree, "text_id", "left")
-             .join(classes, "id", "left").select("id", "class", "n_links"))
-    return (signed.select("id").join(named, "id", "left")
-            .select(F.col("id").alias(doc_id), F.coalesce("class", "id").alias("group_id"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    signed = written(with_text_columns(rows, "text", "h1 bigint, h2 bigint, bands array<bigint>", _sign).drop("text"), "signatures")
+    known = signed.where("id is not null and size(bands) > 0")
+    # One document stands for all with the same words. Only those of several ids need to look it up.
+    equal = known.groupBy("h1", "h2").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+    copy = F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("copy")
+    named = known.withColumn("copy", F.pmod(F.hash("id"), F.lit(COPIES))).join(
+        equal.select("h1", "h2", "first_id", copy), ["h1", "h2", "copy"], "left")
+    ties = named.where("id != first_id").select(F.col("first_id").alias("a"), F.col("id").alias("b"))
+    bands = named.where("first_id is null or id = first_id").select("id", F.explode("bands").alias("bucket"))
+    shared = bands.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    members = written(bands.join(shared.select("bucket"), "bucket").distinct(), "members")
+    chosen = rows.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id", "text"])
+    sets = written(with_text_columns(chosen, "text", SET_SCHEMA, _sets).drop("text").where("size > 0"), "sets")
+    classes = connected_classes(similar_links(members, sets, SIMILAR_PERCENT).unionByName(ties))
+    return signed.select("id").join(classes, "id", "left").select(
+        F.col("id").alias(doc_id), F.coalesce("class", "id").alias("group_id"))
 
 
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
