@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duckdb_rows
 from worklens.plans import exports as E
@@ -47,7 +48,6 @@ def test_partition_folders_hold_one_day(spark, tables_dir, tmp_path):
     one = [d for d in days if d != "update_day=__HIVE_DEFAULT_PARTITION__"][0]
     day = one.split("=", 1)[1]
     rows = spark.read.parquet(os.path.join(folder, one))
-    from pyspark.sql import functions as F
     assert rows.where(F.date_format("updateddate", "yyyy-MM-dd") != day).count() == 0
 
 
@@ -89,6 +89,9 @@ def test_filter_merge_selects_one_id(spark, tables_dir, tmp_path):
     from worklens.functions.rows import distinct_rows
     expected = distinct_rows(stored.union(batch.where(batch.id == picked)))
     assert_same_rows(merged.collect(), expected.collect())
+    by_condition = E.filter_merge_into(spark, batch, target, (F.col("stage") == "Done") & (F.col("progress") > 100))
+    expected = distinct_rows(expected.union(batch.where("stage = 'Done' and progress > 100")))
+    assert_same_rows(by_condition.collect(), expected.collect())
     nothing = E.filter_merge_into(spark, batch, target, "no-such-id")
     assert_same_rows(nothing.collect(), expected.collect())
 
@@ -139,14 +142,12 @@ def test_incremental_extract_resumes(spark, tables_dir, tmp_path):
     first, m2 = E.extract_since_mark(spark, rows, sink, mark)
     second, m3 = E.extract_since_mark(spark, rows, sink, mark)
     assert second.count() == 0 and m3 == m2
-    from pyspark.sql import functions as F
     expected = rows.where(F.col("updateddate") > F.lit(datetime(2023, 10, 1)))
     assert_same_rows(first.collect(), expected.collect())
     assert E.read_mark(spark, mark) == m2
 
 
 def test_incremental_extract_two_steps_equal_one(spark, tables_dir, tmp_path):
-    from pyspark.sql import functions as F
     from worklens.sources import storage
     rows = read_table(spark, tables_dir, "workitem")
     cut = "2023-09-15 00:00:00"

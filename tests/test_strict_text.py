@@ -9,11 +9,12 @@ from worklens.sources.storage import read_text, write_text
 
 
 def test_only_whole_values_convert(spark):
-    rows = [('{"a":"b"}', "3"), ('{"a":"b"} junk', "3\n"), ("{'a':'b'}", "x"), ('{"a":"b"},{"c":"d"}', "3.5"), (None, None)]
+    # Made-up records with text after the value.
+    rows = [('{"a":"b"}]junk', None), ('{"a":"b"}}junk', None), ('{"a":"b"},"y":{"c":"d"}', None), ('{"a":"b"}', "3"), ('{"a":"b"} junk', "3\n"), ("{'a':'b'}", "x"), ('{"a":"b"},{"c":"d"}', "3.5"), (None, None)]
     df = spark.createDataFrame(rows, "fields string, number string")
     got = df.select(to_customfields(F.col("fields")).alias("f"), to_decimal(F.col("number")).alias("n")).collect()
-    assert [r.f for r in got] == [{"a": "b"}, None, None, None, None]
-    assert [r.n for r in got] == [3.0, None, None, 3.5, None]
+    assert [r.f for r in got] == [None, None, None, {"a": "b"}, None, None, None, None]
+    assert [r.n for r in got] == [None, None, None, 3.0, None, None, 3.5, None]
 
 
 def test_marks_survive_an_interrupted_write(spark, tmp_path):

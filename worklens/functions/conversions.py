@@ -69,9 +69,12 @@ def to_customfields(c: Column) -> Column:
     The text is parsed once into a map of variants so that non-text values
     (numbers, nested objects) can be told apart and refused as a whole.
     """
-    # Read as the only element of a list, the text can't have anything after the object.
-    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string,variant>>", {"allowSingleQuotes": "false"})
-    parsed = F.when(F.size(listed) == 1, F.element_at(listed, 1))
+    # The text has to be an object both as the only element of a list and as the value of a field. What
+    # follows an object could close one of them early, but not both.
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string,variant>>", strict)
+    held = F.from_json(F.concat(F.lit('{"x":'), c, F.lit("}")), "x map<string,variant>", strict)
+    parsed = F.when((F.size(listed) == 1) & held["x"].isNotNull(), F.element_at(listed, 1))
     only_text = F.forall(
         F.map_values(parsed),
         lambda v: F.is_variant_null(v) | (F.schema_of_variant(v) == F.lit("STRING")))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,10 +137,14 @@ def select_by_id(incoming: DataFrame, value: object, column: str = "id") -> Data
     return incoming.where(F.col(column) == F.lit(value).cast(incoming.schema[column].dataType))
 
 
-def filter_merge_into(spark: SparkSession, incoming: DataFrame, target: str, value: object,
+def filter_merge_into(spark: SparkSession, incoming: DataFrame, target: str, chosen: object,
                       column: str = "id") -> DataFrame:
-    """Merge the incoming rows selected by ``column = value`` into ``target`` without duplicates."""
-    return merge_into(spark, select_by_id(incoming, value, column), target)
+    """Merge the chosen incoming rows into ``target`` without duplicates.
+
+    ``chosen`` is any condition on an incoming row, as a ``Column``, or a value that ``column`` has to equal.
+    """
+    rows = incoming.where(chosen) if isinstance(chosen, Column) else select_by_id(incoming, chosen, column)
+    return merge_into(spark, rows, target)
 
 
 def append_unseen(spark: SparkSession, incoming: DataFrame, target: str) -> DataFrame:
