@@ -232,6 +232,21 @@ import sys"""
     assert found == {0: [(3, "bsd")], 1: [(0, "gpl")], 2: [], 3: [(1, "mit"), (2, "mit")], 4: [(60, "gpl")]}
 
 
+def test_licences_in_other_wordings(spark):
+    # Made-up notices whose wording is close to the customary one, one of them in very short lines.
+    mit = ("Permission is granted hereby, free of charge, to any person who is obtaining a copy of this software "
+           "and associated documentation files, to deal in it without restriction")
+    narrow = "intro\n\n" + "\n".join("// " + " ".join(mit.split()[i:i + 2]) for i in range(0, len(mit.split()), 2)) + "\n\nend"
+    mozilla = "This file is subject to the terms of the Mozilla Public License, v. 2.0, as is its documentation."
+    near = "The public library is subject to the terms of the city. All persons may use its source of light."
+    long = "A very long line about rivers and hills. " * 50_000 + "\n" + mozilla
+    docs = spark.createDataFrame([(0, mit), (1, narrow), (2, mozilla), (3, near), (4, long), (5, mozilla), (5, narrow), (None, mit)],
+                                 "doc_id bigint, text string")
+    found = find_licences(docs).where("doc_id is not null").distinct().collect()
+    assert {r.doc_id: [(x.line, x.family) for x in r.licences] for r in found} == {
+        0: [(0, "mit")], 1: [(2, "mit")], 2: [(0, "mpl")], 3: [], 4: [(1, "mpl")], 5: [(0, "mpl"), (2, "mit")]}
+
+
 def test_perplexity(spark, docs, texts):
     rows = {r.doc_id: r for r in judge_by_perplexity(docs, docs.where("doc_id < 20")).collect()}
     assert rows[1].kept and rows[32].perplexity is None and not rows[32].kept
