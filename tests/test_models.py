@@ -21,6 +21,12 @@ def test_overdue_scores_every_current_item(spark, tables_dir, tmp_path):
     assert out.count() == current_frame(spark, tables_dir).count()
 
 
+def test_overdue_model_takes_many_types(spark, tables_dir):
+    items = current_frame(spark, tables_dir).withColumn("workitemtypeid", F.concat(F.lit("type "), F.pmod(F.hash("id"), F.lit(90))))
+    scored, _ = M.overdue_scores(items)
+    assert scored.where("overdue_probability between 0 and 1").count() == items.count()
+
+
 def test_saved_model_is_reused(spark, tables_dir, tmp_path):
     path = str(tmp_path / "model")
     first = {r.id: r.overdue_probability for r in

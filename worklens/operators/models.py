@@ -13,6 +13,7 @@ the quality figure (area under the ROC curve, or RMSE against the mean).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -78,23 +79,27 @@ def overdue_features(current: DataFrame) -> DataFrame:
         _canonical_text("workitemtypeid").alias("type_key"))
 
 
-def overdue_pipeline(seed: int = 7) -> Pipeline:
+def fit_overdue(training: DataFrame, seed: int = 7) -> PipelineModel:
+    """Boosted trees over times, amounts and categories, however many categories there are."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
                 for c in ["stage_key", "status_key", "type_key"]]
     assemble = VectorAssembler(
         inputCols=OVERDUE_NUMERIC + [f"{c}_ix" for c in ["stage_key", "status_key", "type_key"]],
         outputCol="features", handleInvalid="keep")
+    prepared = Pipeline(stages=[*indexers, assemble]).fit(training)
+    # A tree needs a bin for each category, and one for those it has not seen.
+    most = max(len(stage.labels) for stage in prepared.stages[:len(indexers)]) + 1
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5,
-                        stepSize=0.1, subsamplingRate=0.8, seed=seed)
-    return Pipeline(stages=[*indexers, assemble, gbt])
+                        stepSize=0.1, subsamplingRate=0.8, seed=seed, maxBins=max(32, most))
+    return PipelineModel(stages=[*prepared.stages, gbt.fit(prepared.transform(training))])
 
 
-def fit_or_load(pipeline: Pipeline, training: DataFrame, model_path: str | None,
+def fit_or_load(fit: Callable[[DataFrame], PipelineModel], training: DataFrame, model_path: str | None,
                 retrain: bool = False) -> PipelineModel:
-    """Load the pipeline saved at ``model_path``, or fit it on ``training`` and save it there."""
+    """Load the model saved at ``model_path``, or fit one on ``training`` and save it there."""
     if model_path and not retrain and path_exists(training.sparkSession, model_path):
         return PipelineModel.load(model_path)
-    model = pipeline.fit(training)
+    model = fit(training)
     if model_path:
         model.write().overwrite().save(model_path)
     return model
@@ -107,7 +112,7 @@ def overdue_scores(current: DataFrame, model_path: str | None = None,
     Trains on items not held out (unless a saved model is loaded).
     """
     features = overdue_features(current)
-    model = fit_or_load(overdue_pipeline(), features.where(~held_out()), model_path, retrain)
+    model = fit_or_load(fit_overdue, features.where(~held_out()), model_path, retrain)
     scored = model.transform(features).select(
         "id", "label", vector_to_array("probability")[1].alias("overdue_probability"))
     return scored, model
@@ -150,7 +155,7 @@ def hours_estimates(current: DataFrame, model_path: str | None = None,
     """Estimated hours for every current item, trained on items with known hours."""
     features = hours_features(current)
     training = features.where(~held_out() & F.col("label").isNotNull())
-    model = fit_or_load(hours_pipeline(), training, model_path, retrain)
+    model = fit_or_load(hours_pipeline().fit, training, model_path, retrain)
     scored = model.transform(features).select(
         "id", "story_point", "workitemtypeid", "prioritiesid", "projectid",
         F.col("label").alias("hours"), F.col("prediction").alias("estimated_hours"))
