@@ -4,7 +4,8 @@ Each stage takes (spark, docs, sf_dir) and works on all rows that the one before
 kept. ``run`` writes what each stage returns and reads it again for the next.
 
 Ids may be null or repeated, so each row gets a key of its own in the first stage. It
-is written with the table, and the last stage drops it.
+is written with the table, and the last stage drops it. Tables may have further
+columns of any name; only ``shard`` and ``slot`` are replaced.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from worklens.llm.shards import pack_into_shards
 from worklens.llm.store import written
 
 
-KEY = "_row"
+KEY = "corpus_pipeline_row"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is in ``verdicts``."""
-    return docs.join(verdicts.select(F.col(KEY).alias("_key")), F.col(KEY) == F.col("_key"), "left_semi")
+    return docs.join(verdicts.select(KEY), KEY, "left_semi").select(docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +43,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies; one without an id only if none has one."""
     docs = _keyed(docs)
-    groups = group_near_copies(docs, doc_id=KEY).select(F.col(KEY).alias("_key"), "group_id")
-    named = docs.select(KEY, "doc_id").join(groups, F.col(KEY) == F.col("_key"))
+    named = docs.select(KEY, "doc_id").join(group_near_copies(docs, doc_id=KEY), KEY)
     first = named.groupBy("group_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", KEY)).alias("first"))
     return _only(docs, first.select(f"first.{KEY}"))
 
@@ -52,7 +52,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Documents without passages of the table ``benchmark``."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     docs = _keyed(docs)
-    return mark_benchmark_passages(docs, benchmark).where("not contaminated").select(docs.columns)
+    # The other columns travel as one, so that none has the name of a result.
+    packed = docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
+    clean = mark_benchmark_passages(packed, benchmark).where("not contaminated")
+    return clean.select("text", "others.*").select(docs.columns)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +67,8 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, each with its shard and its place there."""
     docs = _keyed(docs)
-    places = pack_into_shards(docs, doc_id=KEY).select(F.col(KEY).alias("_key"), "shard", "slot")
-    return docs.join(places, F.col(KEY) == F.col("_key")).drop("_key", KEY)
+    places = pack_into_shards(docs.select(KEY, "text"), doc_id=KEY).select(KEY, "shard", "slot")
+    return docs.drop("shard", "slot").join(places, KEY).drop(KEY)
 
 
 STAGES = [
