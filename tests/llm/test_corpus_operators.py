@@ -290,3 +290,21 @@ def test_pipeline_with_null_and_repeated_ids(spark, tmp_path):
     find_licences, mix_sources, lambda d: judge_by_perplexity(d, d), lambda d: mark_benchmark_passages(d, d, item="doc_id")])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_pipeline_keeps_further_columns(spark, tmp_path):
+    lot = random.Random(5)
+    text = " ".join("".join(lot.choices("abcdefgh", k=lot.randint(3, 7))) for _ in range(80))
+    docs = spark.createDataFrame(
+        [(1, text, "en", "web", "x", 3, "many", "no", "mine", 8, 9, "k")],
+        SCHEMA + ", _row string, shard int, group_id int, _key string")
+    spark.createDataFrame([("a", "nothing that any of these documents would ever say in so many words")],
+                          "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for rows in (docs, docs.limit(0)):
+        out = rows
+        for _, stage in corpus_pipeline.STAGES:
+            if stage is not corpus_pipeline.balance_sources:  # may draw no row of so few
+                out = stage(spark, out, str(tmp_path))
+        assert Counter(out.columns) == Counter([*docs.columns, "slot"])
+        assert [(r._row, r.n_words, r.group_id, r._key, r.shard) for r in out.collect()] == [
+            ("mine", "many", 9, "k", 0)] * rows.count()
