@@ -63,6 +63,13 @@ def test_equals_whole_texts(spark, folder):
     assert sorted(found, key=str) == sorted(aligned([r[:2] for r in rows], folder), key=str)
 
 
+def test_single_space_at_the_end(spark, folder):
+    rows = list(enumerate(["word ", "two words ", "a\n ", "a \n", "word", ". ", "漢字 "]))
+    found = align_tokens(spark.createDataFrame(rows, "doc_id bigint, text string"), folder).collect()
+    assert sorted(map(tuple, found)) == sorted(aligned(rows, folder))
+    assert all(row.n_a for row in found)
+
+
 def test_empty_table(spark, folder):
     assert align_tokens(spark.createDataFrame([], SCHEMA), folder).collect() == []
 

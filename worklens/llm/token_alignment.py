@@ -26,7 +26,8 @@ from worklens.llm.store import written
 from worklens.llm.words import text_runs
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
-WORD = re.compile(r"[ \t\n]*[^ \t\n]+|[ \t\n]+$")
+#: A single space at the end stays with the last word, as the second tokenizer would take it for the one that it puts first.
+WORD = re.compile(r"[ \t\n]*[^ \t\n]+(?: \Z)?|[ \t\n]+\Z")
 #: White space that the tokenizers may see otherwise; such texts are aligned as a whole.
 OTHER_SPACE = re.compile("[%s]" % "".join(map(chr, [0x0B, 0x0C, 0x0D, *range(0x1C, 0x20), 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C),
                                                    0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF])))
