@@ -102,3 +102,23 @@ def test_forecast_counts(spark, odd_dir):
     assert {r.projectid: r.open_items for r in rows} == open_items
     for r in rows:
         assert (r.weeks_p50 is None) == (r.finished_items == 0 and r.open_items > 0)
+
+
+def test_days_of_an_item_with_many_rows_join_up(spark, tables_dir, monkeypatch):
+    df = state.workitems(spark, tables_dir)
+    jobs = [history.version_history, history.field_changes, history.stage_dwell_median]
+    expected = [job(df).collect() for job in jobs]
+    monkeypatch.setattr(history, "MANY_ROWS", 2)
+    for job, rows in zip(jobs, expected):
+        assert_same_rows(job(df).collect(), rows)
+
+
+def exchanges(df) -> int:
+    """How often ``df`` redistributed rows by a key when it ran."""
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return final.count(" Exchange hashpartitioning")
+
+
+def test_changes_bring_versions_together_once(spark, tables_dir):
+    assert exchanges(history.field_changes(state.workitems(spark, tables_dir))) == 1

@@ -59,14 +59,15 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return restore_maps(with_comparable_maps(df).dropDuplicates(), maps)
 
 
-def version_order_key(df: DataFrame, time_column: str = "updateddate") -> Column:
-    """Ordering of two versions of a row: ``time_column`` first (NULL oldest), then
+def version_order(df: DataFrame, time_column: str = "updateddate") -> list[Column]:
+    """Columns that order the versions of a row: ``time_column`` first (NULL oldest), then
     every column left to right in table order, NULL lowest, text by code point,
     false before true, maps by their sorted JSON text."""
-    parts = [F.col(time_column).alias("_t")]
-    for i, field in enumerate(df.schema.fields):
-        c = F.col(field.name)
-        if isinstance(field.dataType, T.MapType):
-            c = sorted_json(c)
-        parts.append(c.alias(f"_c{i}"))
-    return F.struct(*parts)
+    return [F.col(time_column)] + [sorted_json(F.col(f.name)) if isinstance(f.dataType, T.MapType) else F.col(f.name)
+                                   for f in df.schema.fields]
+
+
+def version_order_key(df: DataFrame, time_column: str = "updateddate") -> Column:
+    """The columns of :func:`version_order` as one value, with the names ``_t``, ``_c0``, ``_c1`` and so on."""
+    time, *columns = version_order(df, time_column)
+    return F.struct(time.alias("_t"), *[c.alias(f"_c{i}") for i, c in enumerate(columns)])

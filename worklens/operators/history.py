@@ -1,9 +1,9 @@
 """Version history of work items: what followed what, for how long, and what changed.
 
-Versions are ordered as :func:`worklens.functions.rows.version_order_key` says.
-They are numbered and paired within each id and day first; the ends of the days
-are then joined up. So an item with very many versions is spread over many
-tasks, and no task sorts more than one item's versions of one day or its days.
+Versions are ordered as :func:`worklens.functions.rows.version_order` says. All
+versions of an item meet in one task, and only the stored columns travel there.
+An item with very many versions is spread over many tasks instead, a day in each;
+its days are numbered and paired first, and their ends are then joined up.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from worklens.functions.rows import distinct_rows, sorted_json, version_order_key
+from worklens.functions.rows import distinct_rows, sorted_json, version_order, version_order_key
 
 MICROS_PER_HOUR = 3_600_000_000.0
+#: An item with this many rows is spread over tasks by day.
+MANY_ROWS = 100_000
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
@@ -27,31 +29,50 @@ def _day(time: Column | str) -> Column:
     return F.coalesce(F.unix_date(F.to_date(time)), F.lit(-(1 << 30)))
 
 
+def gathered(df: DataFrame, key: str = "id", time_column: str = "updateddate") -> DataFrame:
+    """The distinct rows of ``df`` that have a ``key``, with their ``_part``; each key and part is in one task.
+
+    ``_part`` is the day of the rows of a key with ``MANY_ROWS`` or more, else NULL.
+    """
+    df = df.where(F.col(key).isNotNull())
+    # No more than one key for every MANY_ROWS rows, so they can be broadcast.
+    many = F.broadcast(df.groupBy(F.col(key).alias("_many")).agg(F.count(F.lit(1)).alias("_rows"))
+                       .where(F.col("_rows") >= MANY_ROWS).select("_many"))
+    same = F.col(key) == F.col("_many")
+    few = df.join(many, same, "left_anti").withColumn("_part", F.lit(None).cast("int"))
+    # Copies of a row collapse before they meet, as there may be very many.
+    spread = distinct_rows(df.join(many, same, "left_semi")).withColumn("_part", _day(time_column))
+    return distinct_rows(few.unionByName(spread).repartition(key, "_part"))
+
+
 def chained(rows: DataFrame, carried: list[str], key: str = "id", time_column: str = "updateddate",
-            order: Column | None = None) -> DataFrame:
-    """``rows`` with ``version_no`` (from 1 per ``key``), ``prev`` and ``next_time``.
+            order: list[Column] | None = None) -> DataFrame:
+    """The distinct ``rows`` with ``version_no`` (from 1 per ``key``), ``prev`` and ``next_time``.
 
     ``prev`` holds the ``carried`` columns of the row before, ``next_time`` a struct with
     the time ``at`` of the row after; each is NULL where there is no such row.
     ``order`` has to sort by time first; by default it is the order of versions.
+    Rows that have a ``_part`` already are taken as :func:`gathered` left them.
     """
-    order = version_order_key(rows, time_column) if order is None else order
+    order = order or version_order(rows, time_column)
+    if "_part" not in rows.columns:
+        rows = gathered(rows, key, time_column)
     held = F.struct(*[F.col(c) for c in carried])
     at = F.struct(F.col(time_column).alias("at"))
-    dated = rows.withColumn("_day", _day(time_column))
-    in_day = Window.partitionBy(key, "_day").orderBy(order)
-    placed = dated.select("*", F.row_number().over(in_day).alias("_place"), F.lag(held).over(in_day).alias("_prev"),
-                          F.lead(at).over(in_day).alias("_next"))
-    days = dated.groupBy(key, "_day").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(at).alias("_first"), F.max_by(held, order).alias("_last"))
-    by_day = Window.partitionBy(key).orderBy("_day")
+    in_part = Window.partitionBy(key, "_part").orderBy(*order)
+    placed = rows.select("*", F.row_number().over(in_part).alias("_place"), F.lag(held).over(in_part).alias("_prev"),
+                         F.lead(at).over(in_part).alias("_next"))
+    days = rows.where(F.col("_part").isNotNull()).groupBy(key, "_part").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(at).alias("_first"),
+        F.max_by(held, F.struct(*[c.alias(f"_c{i}") for i, c in enumerate(order)])).alias("_last"))
+    by_day = Window.partitionBy(key).orderBy("_part")
     days = days.select(
-        F.col(key).alias("_key"), F.col("_day").alias("_on"), F.lag("_last").over(by_day).alias("_last_before"),
+        F.col(key).alias("_key"), F.col("_part").alias("_on"), F.lag("_last").over(by_day).alias("_last_before"),
         F.lead("_first").over(by_day).alias("_first_after"),
-        (F.sum("_rows").over(by_day) - F.col("_rows")).alias("_before"))
-    joined = placed.join(days, (placed[key] == days["_key"]) & (placed["_day"] == days["_on"]))
+        (F.sum("_rows").over(by_day) - F.col("_rows")).alias("_before")).repartition("_key", "_on")
+    joined = placed.join(days, (placed[key] == days["_key"]) & (placed["_part"] == days["_on"]), "left")
     return joined.select(
-        *[placed[c] for c in rows.columns], (F.col("_before") + F.col("_place")).alias("version_no"),
+        *[placed[c] for c in rows.columns], (F.coalesce("_before", F.lit(0)) + F.col("_place")).alias("version_no"),
         F.coalesce("_prev", "_last_before").alias("prev"), F.coalesce("_next", "_first_after").alias("next_time"))
 
 
@@ -61,7 +82,7 @@ def version_history(df: DataFrame) -> DataFrame:
     The last version of an id is current and has no ``valid_to``. Versions that share
     a time are all kept; all but the last of them are valid for no time at all.
     """
-    return chained(distinct_rows(df), ["id"]).select(
+    return chained(df, ["id"]).select(
         *df.columns, "version_no", F.col("updateddate").alias("valid_from"), F.col("next_time.at").alias("valid_to"),
         F.col("next_time").isNull().alias("is_current"))
 
@@ -93,7 +114,7 @@ def field_changes(df: DataFrame, ignored: tuple[str, ...] = ("id", "updateddate"
     sets of pairs. Versions that differ in ``ignored`` columns only give no row.
     """
     fields = [f for f in df.schema.fields if f.name not in ignored]
-    versions = chained(distinct_rows(df), [f.name for f in fields]).where("prev is not null")
+    versions = chained(df, [f.name for f in fields]).where("prev is not null")
 
     def change(field: T.StructField) -> Column:
         new, old = F.col(field.name), F.col("prev")[field.name]
@@ -113,10 +134,10 @@ def stage_stays(df: DataFrame) -> DataFrame:
     until the version after the run; an item's last run has not ended.
     """
     place = ["projectid", "stage", "updateddate"]
-    versions = chained(distinct_rows(df.where("updateddate is not null")), place)
+    versions = chained(df.where("updateddate is not null"), place)
     starts = versions.where("prev is null or not (prev.projectid <=> projectid and prev.stage <=> stage)").select(
-        "id", *place, "version_no")
-    ended = chained(starts, place, order=F.struct("updateddate", "version_no")).where("prev is not null")
+        "id", *place, "version_no", "_part")
+    ended = chained(starts, place, order=[F.col("updateddate"), F.col("version_no")]).where("prev is not null")
     return ended.select("prev.projectid", "prev.stage", hours_between("prev.updateddate", "updateddate").alias("hours"))
 
 

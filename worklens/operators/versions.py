@@ -100,7 +100,7 @@ def status_transitions(df: DataFrame, key: str = "id", time_column: str = "updat
                        status_column: str = "status") -> DataFrame:
     """Counts of (from_status, to_status) between consecutive distinct versions of an id.
 
-    Exact repeats collapse first (map-side), rows without ``time_column`` are
+    Exact repeats collapse first, rows without ``time_column`` are
     left out, and versions are ordered as :func:`latest_per_id` orders them.
     """
     pairs = consecutive_versions(df, [status_column], key, time_column)
@@ -182,11 +182,10 @@ def consecutive_versions(df: DataFrame, carried: list[str], key: str = "id",
 
     Output: ``key``, the ``carried`` columns of the later version and
     ``prev`` (a struct of the earlier version's ``carried`` columns); the
-    first version of an id has no row. Exact repeats collapse first
-    (map-side); see :func:`worklens.operators.history.chained` for hot ids.
+    first version of an id has no row. Exact repeats collapse first;
+    see :func:`worklens.operators.history.gathered` for hot ids.
     """
-    versions = distinct_rows(df.where(F.col(time_column).isNotNull()))
-    return (chained(versions, carried, key, time_column).where(F.col("prev").isNotNull())
+    return (chained(df.where(F.col(time_column).isNotNull()), carried, key, time_column).where(F.col("prev").isNotNull())
             .select(key, *[c for c in carried if c != key], "prev"))
 
 
