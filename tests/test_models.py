@@ -41,3 +41,16 @@ def test_hours_model_is_no_worse_than_the_mean(spark, tables_dir):
     model_rmse, mean_rmse = M.held_out_rmse(scored)
     assert model_rmse <= mean_rmse * 1.02
     assert scored.where(F.col("estimated_hours").isNull()).count() == 0
+
+
+def test_training_derives_the_items_once(spark, tables_dir):
+    derived = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            derived.add(batch.num_rows)
+            yield batch
+
+    items = current_frame(spark, tables_dir).drop("customfields")
+    scored, _ = M.overdue_scores(items.mapInArrow(count, items.schema))
+    assert scored.count() == derived.value

@@ -24,6 +24,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worklens.sources.sinks import materialize
 from worklens.sources.storage import path_exists
 
 
@@ -94,15 +95,20 @@ def fit_overdue(training: DataFrame, seed: int = 7) -> PipelineModel:
     return PipelineModel(stages=[*prepared.stages, gbt.fit(prepared.transform(training))])
 
 
-def fit_or_load(fit: Callable[[DataFrame], PipelineModel], training: DataFrame, model_path: str | None,
-                retrain: bool = False) -> PipelineModel:
-    """Load the model saved at ``model_path``, or fit one on ``training`` and save it there."""
-    if model_path and not retrain and path_exists(training.sparkSession, model_path):
-        return PipelineModel.load(model_path)
-    model = fit(training)
+def fit_or_load(fit: Callable[[DataFrame], PipelineModel], features: DataFrame, training: Column, model_path: str | None,
+                retrain: bool = False) -> tuple[PipelineModel, DataFrame]:
+    """The model saved at ``model_path``, or one fitted on the ``training`` rows and saved there, and the features to score.
+
+    Fitting reads the features many times, so they are stored first; what they
+    are derived from is then worked out once.
+    """
+    if model_path and not retrain and path_exists(features.sparkSession, model_path):
+        return PipelineModel.load(model_path), features
+    features = materialize(features, "features")
+    model = fit(features.where(training))
     if model_path:
         model.write().overwrite().save(model_path)
-    return model
+    return model, features
 
 
 def overdue_scores(current: DataFrame, model_path: str | None = None,
@@ -111,8 +117,7 @@ def overdue_scores(current: DataFrame, model_path: str | None = None,
 
     Trains on items not held out (unless a saved model is loaded).
     """
-    features = overdue_features(current)
-    model = fit_or_load(fit_overdue, features.where(~held_out()), model_path, retrain)
+    model, features = fit_or_load(fit_overdue, overdue_features(current), ~held_out(), model_path, retrain)
     scored = model.transform(features).select(
         "id", "label", vector_to_array("probability")[1].alias("overdue_probability"))
     return scored, model
@@ -153,9 +158,8 @@ def hours_pipeline() -> Pipeline:
 def hours_estimates(current: DataFrame, model_path: str | None = None,
                     retrain: bool = False) -> tuple[DataFrame, PipelineModel]:
     """Estimated hours for every current item, trained on items with known hours."""
-    features = hours_features(current)
-    training = features.where(~held_out() & F.col("label").isNotNull())
-    model = fit_or_load(hours_pipeline().fit, training, model_path, retrain)
+    training = ~held_out() & F.col("label").isNotNull()
+    model, features = fit_or_load(hours_pipeline().fit, hours_features(current), training, model_path, retrain)
     scored = model.transform(features).select(
         "id", "story_point", "workitemtypeid", "prioritiesid", "projectid",
         F.col("label").alias("hours"), F.col("prediction").alias("estimated_hours"))
