@@ -65,3 +65,18 @@ def test_current_items(spark, tables_dir):
 
 def test_odd_current_items(spark, odd_dir):
     check(S.current_frame(spark, odd_dir))
+
+
+def test_totals_derive_the_items_once(spark):
+    # Made-up items; the accumulator counts how often their rows are worked out.
+    derived = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            derived.add(batch.num_rows)
+            yield batch
+
+    items = spark.createDataFrame([("a", None, 1.0), ("b", "a", 2.0), ("c", "b", 4.0)], "id string, parentid string, logged_time double")
+    totals = H.subtree_totals(items.mapInArrow(count, items.schema), "logged_time")
+    assert sorted(map(tuple, totals.collect())) == [("a", 3, 7.0), ("b", 2, 6.0), ("c", 1, 4.0)]
+    assert derived.value == 3

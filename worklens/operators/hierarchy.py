@@ -73,8 +73,9 @@ def roots_and_depths(links: DataFrame) -> DataFrame:
                          F.when(found, F.col("dist") + F.col("_a_depth")).alias("depth"),
                          F.when(~found, F.col("_a_anc")).alias("anc"),
                          F.when(~found, F.col("dist") + F.col("_a_dist")).alias("dist")))
-        state, remaining = _saved_counting(
-            state.where(F.col("root").isNotNull()).unionByName(moved), unresolved)
+        # Resolved items stay where they were written.
+        moved, remaining = _saved_counting(moved, unresolved)
+        state = state.where(F.col("root").isNotNull()).unionByName(moved)
         if remaining == pending:
             break
         pending = remaining
@@ -120,6 +121,8 @@ def subtree_totals(items: DataFrame, value_col: str) -> DataFrame:
     The subtree of p is p plus every item reachable through child links; on
     a cycle every item is counted once.
     """
+    # Read three times, so what the items are derived from is worked out only once.
+    items = _saved(items.select("id", "parentid", value_col))
     links = _saved(parent_links(items))
     first = roots_and_depths(links)
     unresolved = first.where(F.col("root").isNull()).select("id")
