@@ -120,5 +120,6 @@ def exchanges(df) -> int:
     return final.count(" Exchange hashpartitioning")
 
 
-def test_changes_bring_versions_together_once(spark, tables_dir):
-    assert exchanges(history.field_changes(state.workitems(spark, tables_dir))) == 1
+@pytest.mark.parametrize("job", [history.field_changes, history.stage_stays])
+def test_versions_meet_once(spark, tables_dir, job):
+    assert exchanges(job(state.workitems(spark, tables_dir))) == 1
