@@ -120,6 +120,6 @@ def exchanges(df) -> int:
     return final.count(" Exchange hashpartitioning")
 
 
-@pytest.mark.parametrize("job", [history.field_changes, history.stage_stays])
+@pytest.mark.parametrize("job", [history.field_changes, history.stage_stays, history.version_history])
 def test_versions_meet_once(spark, tables_dir, job):
     assert exchanges(job(state.workitems(spark, tables_dir))) == 1
