@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from worklens.llm import licence_scan
 from worklens.llm.decontaminate import mark_benchmark_passages
 from worklens.llm.licence_scan import find_licences
 from worklens.llm.mixing import mix_sources
@@ -232,6 +233,14 @@ import sys"""
     assert found == {0: [(3, "bsd")], 1: [(0, "gpl")], 2: [], 3: [(1, "mit"), (2, "mit")], 4: [(60, "gpl")]}
 
 
+def test_licence_model_learns_from_all_paragraphs(spark, monkeypatch):
+    stored = {}
+    written = licence_scan.written
+    monkeypatch.setattr(licence_scan, "written", lambda df, name: stored.setdefault(name, written(df, name)))
+    licence_scan.train(spark.range(5_000).selectExpr("concat('Ordinary paragraph number ', id) AS paragraph"))
+    assert stored["ordinary"].count() == 5_000
+
+
 def test_licences_in_other_wordings(spark):
     # Made-up notices whose wording is close to the customary one, one of them in very short lines.
     mit = ("Permission is granted hereby, free of charge, to any person who is obtaining a copy of this software "

@@ -58,8 +58,6 @@ TEMPLATES = {
 }
 FAMILIES = ["unknown", *TEMPLATES]
 FEATURES = 1 << 14
-#: Ordinary paragraphs to train on, and as many more to set the level of acceptance.
-ORDINARY = 2_000
 #: The share of ordinary paragraphs that may score above the level.
 FALSE_ALARMS = 0.001
 #: The share of a template's word pairs that a notice must have.
@@ -126,21 +124,17 @@ def _likeness(families: Iterable[str]) -> Column:
 def train(paragraphs: DataFrame) -> tuple[LogisticRegressionModel, float]:
     """The model and the probability from which on a family is accepted.
 
-    Ordinary paragraphs are up to ``2 * ORDINARY`` distinct ones with the lowest
-    hashes, without those that resemble a template; half of them set the level.
+    Ordinary paragraphs are all distinct ``paragraphs`` that don't resemble a
+    template. The model learns from one half of them, the other sets the level.
     """
     spark = paragraphs.sparkSession
-    # Only hashes are shuffled to find the lowest ones, not the paragraphs.
-    drawn = paragraphs.withColumn("lot", F.xxhash64("paragraph"))
-    highest = drawn.select("lot").distinct().orderBy("lot").limit(2 * ORDINARY).agg(F.max("lot")).first()[0]
-    lowest = drawn.where(F.col("lot") <= F.lit(highest)).groupBy("lot").agg(F.min("paragraph").alias("paragraph"))
-    ordinary = written(_with_terms(lowest).where(_likeness(TEMPLATES) < 0.3).select("terms", "lot"), "ordinary")
-    for_level = F.pmod("lot", F.lit(2)) == 1
-    sample = _featured(_examples(spark).unionByName(ordinary.where(~for_level).select(F.lit(0.0).alias("label"), "terms")))
-    sample = written(sample.select("label", "features"), "examples")
+    ordinary = _featured(_with_terms(paragraphs.distinct()).where(_likeness(TEMPLATES) < 0.3))
+    ordinary = written(ordinary.select("features", F.pmod(F.xxhash64("paragraph"), F.lit(2)).alias("half")), "ordinary")
+    notices = written(_featured(_examples(spark)).select("label", "features"), "examples")
+    sample = notices.unionByName(ordinary.where("half = 0").select(F.lit(0.0).alias("label"), "features"))
     model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=30).fit(sample)
     best = F.array_max(F.slice(vector_to_array("probability"), 2, len(TEMPLATES)))
-    level = model.transform(_featured(ordinary.where(for_level))).agg(
+    level = model.transform(ordinary.where("half = 1")).agg(
         F.percentile_approx(best, F.lit(1 - FALSE_ALARMS), F.lit(10_000))).first()[0]
     return model, max(0.5, level or 0.0)
 
@@ -212,12 +206,12 @@ def find_licences(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text"
     notices. Rows that share an id are one document; rows without an id are
     returned without notices. Texts may have any length; an empty table gives an empty result.
     """
-    paragraphs = docs.select(F.explode(F.split(text, "\n")).alias("paragraph"))
-    model, level = train(paragraphs)
     # A text without these pairs can't be confirmed by a template, so it needs no score.
     texts = docs.where(F.col(doc_id).isNotNull() & F.lower(text).rlike(_mandatory_pairs())).select(
         F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_key"), F.split(text, "\n").alias("lines"))
     texts = written(texts, "texts")
+    # The model only judges these texts, so it learns from all of their paragraphs.
+    model, level = train(texts.select(F.explode("lines").alias("paragraph")))
     runs = _possible_notices(texts).groupBy("id", "text_key").agg(F.collect_list(F.struct("line", "last")).alias("runs"))
     paragraph = lambda r: F.struct(r["line"].alias("line"), r["last"].alias("last"), F.array_join(
         F.slice("lines", r["line"] + 1, r["last"] - r["line"] + 1), " ").alias("paragraph"))
