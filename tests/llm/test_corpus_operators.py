@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from worklens.llm import licence_scan
+from worklens.llm import licence_scan, perplexity
 from worklens.llm.decontaminate import mark_benchmark_passages
 from worklens.llm.licence_scan import find_licences
 from worklens.llm.mixing import mix_sources
@@ -21,6 +21,8 @@ from worklens.llm.repeated_lines import drop_lines, repeated_lines
 from worklens.llm.repeated_passages import drop_repeated_passages
 from worklens.llm.secret_scan import BASE_RULES, find_secrets, trigram_condition
 from worklens.llm.shards import best_fit_decreasing, pack_into_shards
+from worklens.session import new_run_path
+from worklens.sources.storage import path_exists
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, id string, line int, n_words string, kept string"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -273,6 +275,23 @@ def test_perplexity_knows_words(spark):
     assert not kept[60] and sum(kept.values()) >= 55
 
 
+def test_perplexity_in_parts(spark, docs, monkeypatch):
+    folders = []
+
+    def new_path(*parts):
+        folders.append(new_run_path(*parts))
+        return folders[-1]
+
+    monkeypatch.setattr(perplexity, "new_run_path", new_path)
+    judged = []
+    for parts in (1, 4):
+        monkeypatch.setattr(perplexity, "PARTS", parts)
+        judged.append({r.doc_id: r.perplexity for r in judge_by_perplexity(docs, docs.where("doc_id < 20")).collect()})
+    assert judged[0] == pytest.approx(judged[1]) and judged[0][1] > 1
+    # The counts that a model is made from are not kept.
+    assert len(folders) == 2 and not any(path_exists(spark, f) for f in folders)
+
+
 def test_pipeline_with_null_and_repeated_ids(spark, tmp_path):
     lot = random.Random(4)
     text = lambda: " ".join("".join(lot.choices("abcdefgh", k=lot.randint(3, 7))) for _ in range(80))
