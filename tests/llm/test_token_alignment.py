@@ -7,6 +7,7 @@ from itertools import accumulate
 
 import pytest
 
+from worklens.llm import token_alignment
 from worklens.llm.token_alignment import BYTE_LEVEL, PIECES, align_tokens, byte_of_letter, refined_ends
 
 SCHEMA = "doc_id bigint, text string, pair string, n_a string, chunk int"
@@ -76,3 +77,21 @@ def test_empty_table(spark, folder):
 
 def test_tokens_within_a_character_end_by_their_bytes():
     assert refined_ends([(0, 2), (2, 6), (2, 6), (6, 7)], [b"ab", b"\xf0\x9f", b"\x98\x80", b"c"]) == [2, 4, 6, 7]
+
+
+def test_memory_is_bounded_by_parts(folder, monkeypatch):
+    known, sizes = token_alignment.Aligner(folder), []
+
+    class Recorder:
+        def encode_batch(self, words, **options):
+            sizes.append(sum(map(len, words)))
+            return first.encode_batch(words, **options)
+
+    first, known.a = known.a, Recorder()
+    texts = [" ".join(f"word{i * k}" for i in range(3000)) for k in range(1, 9)] + [None, "", "word1 word1"]
+    monkeypatch.setattr(token_alignment, "LETTERS_AT_ONCE", 10_000)
+    monkeypatch.setattr(token_alignment, "WORDS_AT_ONCE", 5_000)
+    in_parts = token_alignment._align(known, list(range(len(texts))), texts)
+    assert len(sizes) > 10 and max(sizes) < 10_100
+    monkeypatch.undo()
+    assert in_parts == token_alignment._align(token_alignment.Aligner(folder), list(range(len(texts))), texts)

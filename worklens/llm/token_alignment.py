@@ -11,10 +11,9 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections import Counter
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate
+from itertools import accumulate, chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +32,10 @@ OTHER_SPACE = re.compile("[%s]" % "".join(map(chr, [0x0B, 0x0C, 0x0D, *range(0x1
                                                    0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF])))
 #: Letters of the words whose alignments a worker keeps.
 MOST_LETTERS = 8_000_000
+#: Letters of new words that are aligned together.
+LETTERS_AT_ONCE = 200_000
+#: Words of whole documents whose links are added up together.
+WORDS_AT_ONCE = 50_000
 
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 _CHUNK = ("chunk bigint, doc_id array<bigint>, " + "".join(f"{c} array<bigint>, " for c in _COUNTS)
@@ -67,17 +70,22 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=os.path.join(folder, PIECES))
         letter = byte_of_letter()
-        self.a_bytes = {i: bytes(letter[c] for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items()
-                        if all(c in letter for c in t)}
+        self.a_bytes = [b""] * (1 + max(self.a.get_vocab(with_added_tokens=True).values()))
+        for token, i in self.a.get_vocab(with_added_tokens=False).items():
+            if all(c in letter for c in token):
+                self.a_bytes[i] = bytes(letter[c] for c in token)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.a_size, self.b_size = (np.array([len(t) for t in tokens]) for tokens in (self.a_bytes, self.b_bytes))
+        numbers = np.array([str(i) for i in range(max(len(self.a_bytes), len(self.b_bytes)))], "S")
+        self.digits = numbers.view(np.uint8).reshape(len(numbers), -1)
         self.words_apart = not any(re.search("[^▁][▁ \t\n]|▁[\t\n]", p) for p in pieces)
         self.space = self.b.piece_to_id("▁")
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.letters, self.groups = 0, []
+        self.letters, self.groups, self.ends = 0, bytearray(), array("q", [0])
         self.counts, self.first, self.pair, self.times = array("q"), array("q", [0]), array("q"), array("q")
 
     def words(self, text: str) -> list[str]:
@@ -85,48 +93,59 @@ class Aligner:
 
     def learn(self, words: list[str]) -> None:
         """Align ``words``. Those with bytes that a tokenizer doesn't give back get -1 tokens."""
+        # What the tokenizers return takes many times the room of the words, so they get a few at a time.
+        for _, some in groupby(zip(words, accumulate(map(len, words))), lambda x: x[1] // LETTERS_AT_ONCE):
+            self._learn([w for w, _ in some])
+
+    def _learn(self, words: list[str]) -> None:
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        self.letters += sum(map(len, words))
         # The second tokenizer puts a space first; it stands for that of the word, or is left out.
-        bare = [w[1:] if w[0] == " " else w for w in words]
-        both = zip(words, self.a.encode_batch(words, add_special_tokens=False), self.b.encode(bare, return_type="proto", num_threads=1))
-        for word, tokens, pieces in both:
-            self.number[word] = len(self.groups)
-            self.letters += len(word)
-            a, b, cuts = self._cuts(word, tokens, pieces.pieces)
-            text, links, i, j = [], {}, 0, 0
-            for k, m in cuts:
-                text.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])))
-                if k - i == 1 or m - j == 1:
-                    for x in a[i:k]:
-                        for y in b[j:m]:
-                            links[x << 32 | y] = links.get(x << 32 | y, 0) + 1
-                else:
-                    others = Counter(b[j:m]).items()
-                    for x, n in Counter(a[i:k]).items():
-                        for y, often in others:
-                            links[x << 32 | y] = links.get(x << 32 | y, 0) + n * often
-                i, j = k, m
-            self.groups.append(";".join(text))
-            self.counts.extend((len(a), len(b), len(cuts), sum(links.values())) if cuts else (-1, -1, -1, -1))
-            self.pair.extend(links.keys())
-            self.times.extend(links.values())
-            self.first.append(len(self.pair))
-
-    def _cuts(self, word: str, tokens, pieces) -> tuple[list[int], list[int], list[tuple[int, int]]]:
-        """Both tokenizers' ids, and how many of each precede every place where both have a token's end."""
-        data = word.encode()
-        a, spans = tokens.ids, tokens.offsets
-        if len(word) != len(data):
-            at = [0, *accumulate(len(c.encode()) for c in word)]
-            spans = [(at[x], at[y]) for x, y in spans]
-        shift = word[0] == " "
-        b = [(p.id, p.begin, p.end) for p in pieces]
-        if not shift and b and b[0][0] == self.space:
-            b = b[1:]
-        a_bytes, b_bytes = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i, _, _ in b]
-        if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
-            return a, [], []
-        ends = {end: k for k, end in enumerate(refined_ends([(x + shift if x else 0, y + shift) for _, x, y in b], b_bytes), 1)}
-        return a, [i for i, _, _ in b], [(k, ends[end]) for k, end in enumerate(refined_ends(spans, a_bytes), 1) if end in ends]
+        found = zip(words, self.a.encode_batch(words, add_special_tokens=False),
+                    self.b.encode([w[1:] if w[0] == " " else w for w in words], out_type=int, num_threads=1))
+        ids = []
+        for word, a, b in found:
+            a, b = a.ids, b[1:] if word[0] != " " and b[:1] == [self.space] else b
+            same = b"".join([self.a_bytes[i] for i in a]) == b"".join([self.b_bytes[i] for i in b]) == word.encode()
+            ids.append((a, b) if same else ([], []))
+        size = np.array([(len(a), len(b)) for a, b in ids])
+        a, b = (np.fromiter(chain.from_iterable(x[side] for x in ids), np.int64, size[:, side].sum()) for side in (0, 1))
+
+        # Groups end where tokens of both end.
+        a_ends, b_ends = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        cuts = np.intersect1d(a_ends, b_ends)
+        a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
+        a_last, b_last = np.searchsorted(a_ends, cuts), np.searchsorted(b_ends, cuts)
+        word = np.repeat(np.arange(len(words)), size[:, 0])[a_last]
+
+        # Every distinct id of a group is linked with every distinct one of the other tokenizer there.
+        (x, x_times), (y, y_times) = (np.unique(g << 32 | i, return_counts=True) for g, i in ((a_group, a), (b_group, b)))
+        begin = np.searchsorted(y >> 32, np.arange(len(cuts) + 1))
+        many = np.diff(begin)[x >> 32]
+        at = _runs(begin[x >> 32], many)
+        times = np.repeat(x_times, many) * y_times[at]
+        owner = np.repeat(word[x >> 32], many)
+        self.pair.frombytes((np.repeat(x << 32, many) | y[at] & 0xFFFFFFFF).tobytes())
+        self.times.frombytes(times.tobytes())
+        self.first.frombytes((self.first[-1] + np.cumsum(np.bincount(owner, minlength=len(words)))).tobytes())
+        counts = np.column_stack([size, np.bincount(word, minlength=len(words)),
+                                  np.bincount(owner, times, len(words)).astype(np.int64)])
+        counts[size[:, 0] == 0] = -1
+        self.counts.frombytes(counts.tobytes())
+
+        # The ids as text, each with the mark that follows it; shorter numbers leave zero bytes, which are dropped.
+        text = np.full((len(a) + len(b), self.digits.shape[1] + 1), ord(","), np.uint8)
+        a_place = np.arange(len(a)) + np.searchsorted(b_group, a_group)
+        b_place = np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")
+        text[a_place, :-1], text[b_place, :-1] = self.digits[a], self.digits[b]
+        text[a_place[a_last], -1], text[b_place[b_last], -1] = ord("|"), ord(";")
+        ends = np.concatenate([[0], np.cumsum(np.count_nonzero(text, axis=1))])[np.cumsum(size.sum(axis=1))]
+        self.ends.frombytes((len(self.groups) + ends).astype(np.int64).tobytes())
+        self.groups += text[text > 0].tobytes()
+
+    def groups_of(self, words: list[int]) -> bytes:
+        """The groups of consecutive words as text."""
+        return b"".join([self.groups[self.ends[n]:self.ends[n + 1]] for n in words])[:-1]
 
 
 @lru_cache(maxsize=1)
@@ -135,6 +154,11 @@ def aligner(folder: str) -> Aligner:
     return Aligner(folder)
 
 
+def _runs(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each ``begin`` on, ``size`` of them, end to end."""
+    return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 def _align(known: Aligner, ids: list[int | None], texts: list[str | None]) -> list:
     """All columns of ``_CHUNK`` but the first for some documents."""
     if known.letters > MOST_LETTERS:
@@ -144,29 +168,38 @@ def _align(known: Aligner, ids: list[int | None], texts: list[str | None]) -> li
     known.learn(list(new))
     number = known.number
     used = [[number[w] for w in found] for found in words]
+    del words, new
     size = np.array([len(u) for u in used], np.int64)
-    word = np.fromiter((n for u in used for n in u), np.int64, size.sum())
+    word = np.fromiter(chain.from_iterable(used), np.int64, size.sum())
     doc = np.repeat(np.arange(len(used)), size)
-    counts = np.array(known.counts).reshape(-1, 4)[word]
+    counts = np.frombuffer(known.counts, np.int64).reshape(-1, 4)[word]
     whole = size > 0
     whole[doc[counts[:, 0] < 0]] = False
     total = np.zeros((len(used), 4), np.int64)
     keep = whole[doc]
     np.add.at(total, doc[keep], counts[keep])
-    hashes = [sha256(";".join([known.groups[n] for n in u]).encode()).hexdigest() if w else "" for u, w in zip(used, whole)]
+    hashes = [sha256(known.groups_of(u)).hexdigest() if w else "" for u, w in zip(used, whole)]
 
-    first, pair, times = np.array(known.first), np.array(known.pair), np.array(known.times)
+    first, pair, times = (np.frombuffer(x, np.int64) for x in (known.first, known.pair, known.times))
     word, doc = word[keep], doc[keep]
-    many = first[word + 1] - first[word]
-    at = np.repeat(first[word] - np.concatenate([[0], np.cumsum(many)[:-1]]).astype(np.int64)[:len(many)], many) + np.arange(many.sum())
+    distinct, word = np.unique(word, return_inverse=True)
+    many = first[distinct + 1] - first[distinct]
+    at = _runs(first[distinct], many)
     pairs, place = np.unique(pair[at], return_inverse=True)
-    cell, back = np.unique(np.repeat(doc, many) * max(len(pairs), 1) + place, return_inverse=True)
-    in_doc = np.zeros(len(cell), np.int64)
-    np.add.at(in_doc, back, times[at])
-    place = cell % max(len(pairs), 1)
-    return [ids, *total.T.tolist(), hashes, np.bincount(cell // max(len(pairs), 1), minlength=len(used)).tolist(),
-            place.astype(np.int32).tobytes(), in_doc.tobytes(), pairs.astype(np.int64).tobytes(),
-            np.bincount(place, minlength=len(pairs)).astype(np.int64).tobytes()]
+    times, first = times[at], np.cumsum(many) - many
+
+    # Links take far more room than words, so they are added up for a few documents at a time.
+    n_pairs, docs, cells = np.zeros(len(used), np.int64), np.zeros(len(pairs), np.int64), [(b"", b"")]
+    begins = np.flatnonzero(np.diff(doc, prepend=-1))
+    begins = begins[np.flatnonzero(np.diff(begins // WORDS_AT_ONCE, prepend=-1))]
+    for begin, end in zip(begins, [*begins[1:], len(doc)]):
+        some = word[begin:end]
+        at = _runs(first[some], many[some])
+        cell, back = np.unique(np.repeat(doc[begin:end], many[some]) * len(pairs) + place[at], return_inverse=True)
+        n_pairs += np.bincount(cell // len(pairs), minlength=len(used))
+        docs += np.bincount(cell % len(pairs), minlength=len(pairs))
+        cells.append(((cell % len(pairs)).astype(np.int32).tobytes(), np.bincount(back, times[at]).astype(np.int64).tobytes()))
+    return [ids, *total.T.tolist(), hashes, n_pairs.tolist(), *map(b"".join, zip(*cells)), pairs.tobytes(), docs.tobytes()]
 
 
 def _chunks(docs: DataFrame, folder: str) -> DataFrame:
