@@ -6,6 +6,7 @@ import re
 import numpy as np
 
 from worklens.llm.shingle_join import join_similar, size_bands, tile_keys
+from worklens.llm.similar_sets import shared_buckets
 
 SCHEMA = "doc_id bigint, text string, size string, class string, tiles int"
 
@@ -85,3 +86,18 @@ def test_similar_sizes_lie_in_neighbouring_bands():
     ends = size_bands(85)
     for size in range(1, 3000):
         assert np.searchsorted(ends, size) + 1 >= np.searchsorted(ends, size * 100 // 85)
+
+
+def test_buckets_are_dealt_once(spark):
+    rows = [(1, 7), (2, 7), (2, 7), (3, 8), (3, 8), (4, 9), (5, 9), (6, 10)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Large tables are not broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = shared_buckets(spark.createDataFrame(rows, "id bigint, bucket bigint"))
+        assert sorted(map(tuple, found.select("id", "bucket").collect())) == [(1, 7), (2, 7), (4, 9), (5, 9)]
+        found.collect()
+        final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert final.count("- Exchange hashpartitioning(") == 1 and "ReusedExchange" in final

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.llm.components import connected_classes
-from worklens.llm.similar_sets import SET_SCHEMA, similar_links, set_columns
+from worklens.llm.similar_sets import SET_SCHEMA, set_columns, shared_buckets, similar_links
 from worklens.llm.store import written
 from worklens.llm.words import PRINTED_BYTES, Texts, Words, find_words, mix, odd_numbers, text_hashes, windows, with_text_columns
 
@@ -133,8 +133,7 @@ def join_similar(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text")
         equal.select("h1", "h2", "first_id", copy), ["h1", "h2", "copy"], "left")
     ties = named.where("id != first_id").select(F.col("first_id").alias("a"), F.col("id").alias("b"))
     tiles = named.where("first_id is null or id = first_id").select("id", F.explode("tiles").alias("bucket"))
-    shared = tiles.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = written(tiles.join(shared.select("bucket"), "bucket").distinct(), "members")
+    members = written(shared_buckets(tiles), "members")
     chosen = rows.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id", "text"])
     sets = written(with_text_columns(chosen, "text", SET_SCHEMA, _sets).drop("text").where("size > 0"), "sets")
     classes = connected_classes(similar_links(members, sets, SIMILAR_PERCENT).unionByName(ties))
