@@ -95,3 +95,9 @@ def test_memory_is_bounded_by_parts(folder, monkeypatch):
     assert len(sizes) > 10 and max(sizes) < 10_100
     monkeypatch.undo()
     assert in_parts == token_alignment._align(token_alignment.Aligner(folder), list(range(len(texts))), texts)
+
+
+def test_rows_hold_a_bounded_part_of_the_texts(spark, folder):
+    docs = spark.range(0, 12, 1, 1).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 40000) AS text")
+    sizes = [len(r.doc_id) for r in token_alignment._chunks(docs, folder).select("doc_id").collect()]
+    assert sum(sizes) == 12 and max(sizes) <= 5

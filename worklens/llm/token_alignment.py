@@ -31,11 +31,13 @@ WORD = re.compile(r"[ \t\n]*[^ \t\n]+(?: \Z)?|[ \t\n]+\Z")
 OTHER_SPACE = re.compile("[%s]" % "".join(map(chr, [0x0B, 0x0C, 0x0D, *range(0x1C, 0x20), 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C),
                                                    0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF])))
 #: Letters of the words whose alignments a worker keeps.
-MOST_LETTERS = 8_000_000
+MOST_LETTERS = 5_000_000
+#: Bytes of text that are aligned together. Their words and links take some fifty times that room.
+TEXT_AT_ONCE = 1 << 20
 #: Letters of new words that are aligned together.
 LETTERS_AT_ONCE = 200_000
 #: Words of whole documents whose links are added up together.
-WORDS_AT_ONCE = 50_000
+WORDS_AT_ONCE = 25_000
 
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 _CHUNK = ("chunk bigint, doc_id array<bigint>, " + "".join(f"{c} array<bigint>, " for c in _COUNTS)
@@ -203,7 +205,7 @@ def _align(known: Aligner, ids: list[int | None], texts: list[str | None]) -> li
 
 
 def _chunks(docs: DataFrame, folder: str) -> DataFrame:
-    """Aligned documents, some MB of text in a row."""
+    """Aligned documents, about ``TEXT_AT_ONCE`` of text in a row."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
@@ -212,7 +214,7 @@ def _chunks(docs: DataFrame, folder: str) -> DataFrame:
     def run(batches):
         known, chunk = aligner(folder), TaskContext.get().partitionId() << 32
         for batch in batches:
-            for texts in text_runs(batch.column(1)):
+            for texts in text_runs(batch.column(1), TEXT_AT_ONCE):
                 ids, body = (c.slice(texts.rows.start, texts.rows.stop - texts.rows.start).to_pylist() for c in batch.columns)
                 row = [chunk, *_align(known, ids, body)]
                 yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, schema)], names=schema.names)
