@@ -4,9 +4,10 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from worklens.llm.shingle_join import join_similar, size_bands, tile_keys
-from worklens.llm.similar_sets import shared_buckets
+from worklens.llm.similar_sets import _perhaps_among, rows_among, shared_buckets
 
 SCHEMA = "doc_id bigint, text string, size string, class string, tiles int"
 
@@ -101,3 +102,14 @@ def test_buckets_are_dealt_once(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert final.count("- Exchange hashpartitioning(") == 1 and "ReusedExchange" in final
+
+
+def test_rows_not_asked_for_are_left_out_before_the_exchange(spark):
+    rows = spark.range(-5_000, 5_000).withColumn("text", F.col("id").cast("string"))
+    rows = rows.unionByName(rows.where("id = 7")).unionByName(spark.createDataFrame([(None, "x")], "id bigint, text string"))
+    asked = spark.range(-4_900, 5_100, 100)
+    assert 99 <= _perhaps_among(rows, asked).count() <= 105
+    plan = rows_among(rows, asked.hint("merge"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("BroadcastHashJoin")
+    asked = asked.unionByName(spark.createDataFrame([(7,)], "id bigint"))
+    assert sorted(r.id for r in rows_among(rows, asked).collect()) == sorted([*range(-4_900, 5_000, 100), 7, 7])

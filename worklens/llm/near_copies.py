@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.llm.components import connected_classes
-from worklens.llm.similar_sets import SET_SCHEMA, set_columns, shared_buckets, similar_links
+from worklens.llm.similar_sets import SET_SCHEMA, rows_among, set_columns, shared_buckets, similar_links
 from worklens.llm.store import written
 from worklens.llm.words import Texts, Words, find_words, mix, text_hashes, windows, with_text_columns
 
@@ -142,7 +142,7 @@ def group_near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     ties = named.where("id != first_id").select(F.col("first_id").alias("a"), F.col("id").alias("b"))
     bands = named.where("first_id is null or id = first_id").select("id", F.explode("bands").alias("bucket"))
     members = written(shared_buckets(bands), "members")
-    chosen = rows.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id", "text"])
+    chosen = rows_among(rows, members.select("id").distinct()).dropDuplicates(["id", "text"])
     sets = written(with_text_columns(chosen, "text", SET_SCHEMA, _sets).drop("text").where("size > 0"), "sets")
     classes = connected_classes(similar_links(members, sets, SIMILAR_PERCENT).unionByName(ties))
     return signed.select("id").join(classes, "id", "left").select(

@@ -25,6 +25,8 @@ SET_SCHEMA = "size int, elements binary, " + ", ".join(f"{b} bigint" for b in BI
 COMPARISONS_PER_COPY = 500
 #: So many of a set's buckets tell whether two sets met in an earlier one.
 EARLY_BUCKETS = 16
+#: Marks that tell which ids are asked for, by their hash; a power of two.
+MARKS = 1 << 24
 #: Sets whose sizes differ by no more than this factor fall into the same or the next size step.
 SIZE_STEP = 1.02
 
@@ -75,6 +77,25 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     return dealt.join(several.select("bucket").hint("merge"), "bucket").distinct()
 
 
+def _perhaps_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``id`` is among ``ids``, and few others; no row is exchanged for it."""
+    place = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    # Marks are kept in numbers of 64 bits, so at most MARKS / 64 rows are broadcast, whatever the number of ids.
+    marks = (ids.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("_number"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("_marks")))
+    marked = F.getbit("_marks", place.bitwiseAND(F.lit(63)).cast("int")) == 1
+    # Spark would move a semi join that follows below an inner join, but not below another semi join.
+    return rows.join(F.broadcast(marks), (F.shiftright(place, 6) == F.col("_number")) & marked, "left_semi")
+
+
+def rows_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``id`` is among ``ids``.
+
+    Rows hold whole texts, and most are not asked for, so these are left out before the others are exchanged.
+    """
+    return _perhaps_among(rows, ids).join(ids, "id", "left_semi")
+
+
 def _shared_elements(sets: DataFrame) -> DataFrame:
     """(id, name, shared): how many elements of each set some other set has too."""
     def run(batches):
