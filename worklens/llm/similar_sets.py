@@ -132,7 +132,8 @@ def _left_over_pairs(members: DataFrame, classes: DataFrame, sets: DataFrame, pe
     several = members.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
     mixed = several.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
     several = written(several.join(mixed.select("bucket"), "bucket"), "several")
-    own = sets.join(several.select("id").distinct(), "id").withColumn("name", F.xxhash64("elements"))
+    # Named before the join, so that the elements are only exchanged where they are looked at.
+    own = sets.withColumn("name", F.xxhash64("elements")).join(several.select("id").distinct(), "id")
     known = own.join(_shared_elements(own), ["id", "name"]).where(100 * F.col("shared") >= percent * F.col("size"))
     # No similar set is larger than this.
     largest = F.floor(F.col("shared") * (100 + percent) / percent + 1e-9) - F.col("size")
